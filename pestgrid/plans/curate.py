@@ -62,7 +62,8 @@ def curate(
     is gathered while writing, with no extra scan. Its sets are bounded by the
     number of partition directories written.
     """
-    issues = check_columns(raw) if check else []
+    carried = ("file_name", "line_no")
+    issues = check_columns(raw.select(*[c for c in raw.columns if c not in carried])) if check else []
     raw = raw.select(*RAW_NAMES, *[c for c in raw.columns if c not in RAW_NAMES])
     fmt = fmt or choose_date_format(raw)
     if fmt != "12-hour":

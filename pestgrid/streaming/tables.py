@@ -1,0 +1,99 @@
+"""Result tables that micro-batches update idempotently.
+
+``BatchLog``: each batch writes its rows into its own ``batch_id=N`` folder
+(replacing it on replay); readers merge the log, for example keeping one row per
+key. ``VersionedTable``: a small result rewritten as a new version per batch from
+the previous version plus the batch's changes; readers take the newest complete
+version. Neither needs a table format beyond Parquet.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _complete_children(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers ``N`` of the ``{prefix}N`` folders of ``root`` that hold a finished write."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix):
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+class BatchLog:
+    """Rows appended per micro-batch under ``root/batch_id=N``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType,
+                 partition_by: Sequence[str] = ()):
+        self.spark, self.root, self.schema, self.partition_by = spark, root.rstrip("/"), schema, tuple(partition_by)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Replace batch ``batch_id``'s rows."""
+        w = df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
+        if self.partition_by:
+            w = w.partitionBy(*self.partition_by)
+        w.parquet(f"{self.root}/batch_id={batch_id}")
+
+    def read(self) -> DataFrame:
+        """Every logged row of finished batches, with its ``batch_id``."""
+        done = _complete_children(self.spark, self.root, "batch_id=")
+        data = [f for f in self.schema.fields if f.name not in self.partition_by]
+        parts = [self.schema[c] for c in self.partition_by]
+        schema = StructType(data + [StructType().add("batch_id", "long").fields[0]] + parts)
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
+                .where(F.col("batch_id").isin(done)))
+
+    def best_per_key(self, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+        """One row per key (nulls equal): the first by ``order`` across all batches."""
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return (self.read().withColumn("_rn", F.row_number().over(w))
+                .where("_rn = 1").drop("_rn", "batch_id"))
+
+
+class VersionedTable:
+    """A small result kept as versions ``root/v=N``, one per batch that changed it."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _version_before(self, batch_id: int) -> int | None:
+        older = [v for v in _complete_children(self.spark, self.root, "v=") if v < batch_id]
+        return older[-1] if older else None
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest complete version (older than ``before`` when given)."""
+        v = self._version_before(before if before is not None else 1 << 62)
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
+
+    def add_counts(self, deltas: DataFrame, batch_id: int, keys: Sequence[str],
+                   measures: Sequence[str], drop_empty: str | None = None) -> None:
+        """Write version ``batch_id`` = previous version plus the batch's signed
+        counts, summed per key (nulls in a key equal). Rows whose ``drop_empty``
+        measure falls to zero are removed."""
+        prev = self.read(before=batch_id)
+        both = prev.select(*keys, *measures).unionByName(deltas.select(*keys, *measures))
+        summed = both.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+        if drop_empty:
+            summed = summed.where(F.col(drop_empty) != 0)
+        (summed.select(*[f.name for f in self.schema.fields])
+         .write.mode("overwrite").parquet(f"{self.root}/v={batch_id}"))

@@ -51,8 +51,8 @@ def usable_coordinates(lat: Column | str = "latitude", lon: Column | str = "long
 
 
 def cell_index(coord: Column | str, digits: int = 3) -> Column:
-    """Integer cell index of a coordinate: value times 10^digits, ties to even."""
-    return F.rint(_c(coord) * float(10 ** digits)).cast("long")
+    """Integer cell index of a coordinate: value times 10^digits, ties to even (null for NaN)."""
+    return F.rint(_c(coord) * float(10 ** digits)).try_cast("long")
 
 
 def round_coordinate(coord: Column | str, digits: int = 3) -> Column:

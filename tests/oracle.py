@@ -51,20 +51,31 @@ def rows_of(records, digits: int = 9):
                   key=lambda t: tuple((x is None, str(type(x)), str(x)) for x in t))
 
 
-def compare(spark_df, sql: str, data_dir: str, digits: int = 9, ordered: bool = False):
-    """Assert the Spark rows equal the SQL rows (as multisets unless ``ordered``)."""
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def compare(spark_df, sql: str, data_dir: str, digits: int = 6, ordered: bool = False):
+    """Assert the Spark rows equal the SQL rows (as multisets unless ``ordered``);
+    floating values agree to a relative 1e-9."""
     got = [tuple(r) for r in spark_df.collect()]
     con = duck(data_dir)
     want = con.execute(sql).fetchall()
-    cols = [c for c in spark_df.columns]
-    if ordered:
-        g = [tuple(_norm(v, digits) for v in r) for r in got]
-        w = [tuple(_norm(v, digits) for v in r) for r in want]
-    else:
+    cols = list(spark_df.columns)
+    exact_g = [tuple(_norm(v, 15) for v in r) for r in got]
+    exact_w = [tuple(_norm(v, 15) for v in r) for r in want]
+    if not ordered:
+        key = lambda t: tuple((x is None, str(type(x)), str(round(x, digits)) if isinstance(x, float) else str(x))
+                              for x in t)
+        exact_g, exact_w = sorted(exact_g, key=key), sorted(exact_w, key=key)
+    ok = len(exact_g) == len(exact_w) and all(
+        len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(exact_g, exact_w))
+    if not ok:
         g, w = rows_of(got, digits), rows_of(want, digits)
-    if g != w:
         extra = [r for r in g if r not in w][:5]
         missing = [r for r in w if r not in g][:5]
         raise AssertionError(
-            f"{cols}: spark {len(g)} rows, sql {len(w)} rows\nonly spark: {extra}\nonly sql: {missing}")
-    return len(g)
+            f"{cols}: spark {len(got)} rows, sql {len(want)} rows\nonly spark: {extra}\nonly sql: {missing}")
+    return len(got)

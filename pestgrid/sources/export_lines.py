@@ -41,6 +41,14 @@ def with_fields(df: DataFrame, line: str = "line") -> DataFrame:
 FIELD_COLUMNS = [f"f{i}" for i in range(MAX_FIELDS)]
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once per row behind a generator.
+
+    Later predicates then read plain columns instead of having the column
+    expressions copied into them, which keeps generated code small."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def field_count(line: Column | str) -> Column:
     """Number of fields of a CSV line: separators outside quotes, plus one."""
     c = F.col(line) if isinstance(line, str) else line
@@ -130,4 +138,4 @@ def bind_by_header(lines: DataFrame, names: list[str] = CSV_NAMES) -> DataFrame:
     for name in names:
         idx = F.array_position(F.col("_names"), name.strip().lower()).cast("int")
         cols.append(F.when(idx > 0, F.try_element_at(F.col("_f"), idx)).alias(name))
-    return recs.select("file_name", "line_no", *cols)
+    return evaluate_once(recs.select("file_name", "line_no", *cols))

@@ -6,8 +6,8 @@ hours 01-12, minutes and seconds 00-59, an AM/PM marker in any case, nothing
 before or after, and a real calendar date. Anything else gives null.
 
 The text carries no zone. A parsed value is the written wall-clock time taken as
-UTC, built with ``try_make_timestamp(..., 'UTC')`` so the result does not depend
-on the session time zone. Calendar parts are likewise read in UTC.
+UTC, built from epoch seconds, so the result does not depend on the session
+time zone. Calendar parts are likewise read in UTC.
 """
 
 from __future__ import annotations
@@ -23,39 +23,35 @@ _RE_12H = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (
 _RE_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+def _int_at(t: Column, pos: int, length: int = 2) -> Column:
+    return F.substring(t, pos, length).try_cast("int")
+
+
+def _day_start_seconds(date_text: Column) -> Column:
+    """Epoch seconds of midnight UTC of a strict ``MM/dd/yyyy`` date (null if not a real date)."""
+    return F.unix_date(F.try_to_date(date_text, "MM/dd/yyyy")).cast("long") * 86400
 
 
 def parse_timestamp_12h(text: Column | str) -> Column:
-    """Parse ``MM/dd/yyyy hh:mm:ss AM|PM`` text strictly; null when it does not fit."""
+    """Parse ``MM/dd/yyyy hh:mm:ss AM|PM`` text strictly; null when it does not fit.
+
+    One anchored pattern check, then fixed-position fields: the calendar date is
+    validated by a strict date parse, the clock fields by range checks."""
     t = F.col(text) if isinstance(text, str) else text
-    hour12 = _part(t, _RE_12H, 4)
-    minute = _part(t, _RE_12H, 5)
-    second = _part(t, _RE_12H, 6)
-    pm = F.upper(F.regexp_extract(t, _RE_12H, 7)) == "PM"
-    hour24 = (hour12 % 12) + F.when(pm, 12).otherwise(0)
-    valid = (
-        t.rlike(_RE_12H)
-        & hour12.between(1, 12)
-        & minute.between(0, 59)
-        & second.between(0, 59)
-    )
-    ts = F.try_make_timestamp(
-        _part(t, _RE_12H, 3), _part(t, _RE_12H, 1), _part(t, _RE_12H, 2),
-        hour24, minute, second.cast("decimal(8,6)"), F.lit("UTC"),
-    )
-    return F.when(valid, ts)
+    hour12, minute, second = _int_at(t, 12), _int_at(t, 15), _int_at(t, 18)
+    pm = F.upper(F.substring(t, 21, 2)) == "PM"
+    valid = (t.rlike(_RE_12H) & hour12.between(1, 12) & minute.between(0, 59)
+             & second.between(0, 59))
+    hour24 = hour12 % 12 + F.when(pm, 12).otherwise(0)
+    secs = (_day_start_seconds(F.substring(t, 1, 10))
+            + hour24.cast("long") * 3600 + minute.cast("long") * 60 + second.cast("long"))
+    return F.when(valid, F.timestamp_seconds(secs))
 
 
 def parse_timestamp_date_only(text: Column | str) -> Column:
     """Parse ``MM/dd/yyyy`` text strictly to midnight; text with a time gives null."""
     t = F.col(text) if isinstance(text, str) else text
-    ts = F.try_make_timestamp(
-        _part(t, _RE_DATE, 3), _part(t, _RE_DATE, 1), _part(t, _RE_DATE, 2),
-        F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"), F.lit("UTC"),
-    )
-    return F.when(t.rlike(_RE_DATE), ts)
+    return F.when(t.rlike(_RE_DATE), F.timestamp_seconds(_day_start_seconds(t)))
 
 
 def parse_timestamp(text: Column | str, fmt: str = FORMAT_12H) -> Column:
@@ -70,10 +66,7 @@ def parse_timestamp(text: Column | str, fmt: str = FORMAT_12H) -> Column:
 def parse_date(text: Column | str) -> Column:
     """Parse ``MM/dd/yyyy`` text strictly to a date."""
     t = F.col(text) if isinstance(text, str) else text
-    d = F.try_make_timestamp(
-        _part(t, _RE_DATE, 3), _part(t, _RE_DATE, 1), _part(t, _RE_DATE, 2),
-        F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"), F.lit("UTC"))
-    return F.when(t.rlike(_RE_DATE), utc_date(d))
+    return F.when(t.rlike(_RE_DATE), F.try_to_date(t, "MM/dd/yyyy"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -35,17 +35,19 @@ def _assign(pts: DataFrame, centers: list[tuple[float, float]]) -> Column:
 
 
 def kmeans_fixed_point(spark: SparkSession, pts: DataFrame, k: int, seed: int = 7,
-                       max_rounds: int = 1000, tol: float = 0.0) -> list[tuple[float, float]]:
+                       max_rounds: int = 1000, tol: float = 1e-9) -> list[tuple[float, float]]:
     """Centres of a k-means fixed point of weighted points ``lat, lon, w``.
 
-    Stops when no centre moves by more than ``tol`` degrees. An emptied cluster
-    is reseeded at the point farthest from its nearest centre."""
+    Spark ML's k-means (centres broadcast as data) runs close to convergence;
+    exact Lloyd rounds as DataFrame aggregates then finish until no centre moves
+    by more than ``tol`` degrees. An emptied cluster is reseeded at the point
+    farthest from its nearest centre."""
     n_distinct = pts.count()
     k = min(k, n_distinct)
     if k == 0:
         return []
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, weightCol="w", maxIter=50, initMode="k-means||").fit(vec)
+    model = KMeans(k=k, seed=seed, weightCol="w", maxIter=1000, tol=1e-12, initMode="k-means||").fit(vec)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         sums = (pts.withColumn("c", _assign(pts, centers)).groupBy("c")

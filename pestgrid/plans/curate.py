@@ -78,8 +78,17 @@ def curate(
         F.count_if(F.col("borough").isNull() | (F.col("borough") == "")).alias("null_boroughs"),
     )
     sink_parquet_partitioned(stored, output)
-    m = obs.get
-    boroughs = sorted(m.get("boroughs") or [])
+    try:
+        m = obs.get
+    except Exception:
+        # No task reported metrics (an empty input): read the figures from the
+        # written partitions instead.
+        back = scan_curated(spark, output)
+        parts = back.groupBy("year", "borough").count().collect()
+        m = {"rows": sum(r["count"] for r in parts), "years": list({r["year"] for r in parts}),
+             "boroughs": [r["borough"] for r in parts if r["borough"] is not None],
+             "null_boroughs": sum(r["count"] for r in parts if r["borough"] is None)}
+    boroughs = sorted(set(m.get("boroughs") or []))
     null_rows = int(m.get("null_boroughs") or 0)
     report = CurationReport(
         date_format=fmt,
@@ -120,3 +129,26 @@ def curate_legacy_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the older ``legacy_inspections`` export, whose rule picks date-only text."""
     out, _ = write_curated(spark, data_dir, "legacy_inspections")
     return scan_curated(spark, out).select(*CURATED_NAMES)
+
+
+def curate_path(spark: SparkSession, source: str, output: str, source_format: str = "csv") -> CurationReport:
+    """Curate the records at ``source`` into ``output``.
+
+    ``source_format``: ``csv`` (headered export files bound by position, the
+    header compared with the layout and any mismatch logged), ``parquet`` (a
+    typed table with the 25 columns) or ``lines`` (export files held as
+    ``file_name, line_no, line`` rows)."""
+    from pestgrid.sources.files import scan_csv_text, scan_csv_typed, scan_parquet
+
+    if source_format == "csv":
+        header = scan_csv_text(spark, source).columns
+        for pos, exp, found, status in compare_header(header):
+            if status != "ok":
+                log.warning("export header %s at position %s: expected %r, found %r", status, pos, exp, found)
+        return curate(spark, scan_csv_typed(spark, source), output, check=False)
+    if source_format == "parquet":
+        return curate(spark, scan_parquet(spark, source), output)
+    if source_format == "lines":
+        from pestgrid.plans.export_files import curate_export
+        return curate_export(spark, scan_parquet(spark, source), output)
+    raise ValueError(f"unknown source format {source_format!r}")

@@ -196,3 +196,23 @@ def zip_rat_hotspots(df: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, "zip_code", "rat_signs", k).select(
         "rank", "zip_code", "inspections", "rat_signs",
         (F.col("rat_signs") / F.col("inspections")).alias("rate"))
+
+
+def ordered_index(df: DataFrame, order: Sequence[Column], name: str = "idx") -> DataFrame:
+    """Add the 1-based position of each row in a total order, computed without
+    moving all rows to one task.
+
+    The rows are range-partitioned and sorted; each row's position is its
+    partition's offset (a running total over per-partition counts, one row per
+    partition, broadcast) plus its place inside the partition."""
+    # Checkpointed (reliably, to the shared checkpoint folder) so both uses below
+    # see the same partitioning even if an executor is lost and work is redone.
+    sorted_df = df.orderBy(*order).withColumns({
+        "_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}).checkpoint()
+    per_part = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
+    offsets = per_part.withColumn(
+        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0)))
+    joined = sorted_df.join(F.broadcast(offsets.select("_pid", "_off", "_base")), "_pid")
+    return joined.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast("long")) \
+        .drop("_pid", "_mid", "_off", "_base")

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pestgrid.operators.analytics import ordered_index
 from pestgrid.operators.cleaning import filter_has_coordinates, filter_year_range
 
 FACETS = ("year", "borough", "result")
@@ -29,14 +30,17 @@ def facet_options(df: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
     """Sorted distinct non-null values per facet as ``facet, value, rank``.
 
     One scan: the facet columns are unpivoted to ``(facet, value)`` and
-    de-duplicated together; years rank numerically, text by code point. The
-    ranking window runs over distinct values only."""
+    de-duplicated together; years rank numerically, text by code point."""
     arr = F.array(*[F.struct(F.lit(f).alias("facet"), F.col(f).cast("string").alias("value"),
                              (F.col(f).cast("long") if f == "year" else F.lit(None).cast("long")).alias("num"))
                     for f in facets])
     long = df.select(F.explode(arr).alias("o")).select("o.*").where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("facet").orderBy(F.col("num").asc_nulls_last(), "value")
-    return long.withColumn("rank", F.row_number().over(w).cast("int")).select("facet", "value", "rank")
+    # Free-text results make the option list grow with the data, so positions come
+    # from a distributed sort; each facet's start is its first position.
+    idx = ordered_index(long, [F.col("facet"), F.col("num").asc_nulls_last(), F.col("value")])
+    starts = idx.groupBy("facet").agg(F.min("idx").alias("_start"))
+    return (idx.join(F.broadcast(starts), "facet")
+            .select("facet", "value", (F.col("idx") - F.col("_start") + 1).cast("int").alias("rank")))
 
 
 def filter_facets(df: DataFrame, year: int, boroughs: Sequence[str] | None = None,

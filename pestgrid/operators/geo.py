@@ -77,6 +77,7 @@ def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int
     reliable checkpoint every few rounds."""
     edges = _neighbour_edges(cells).persist()
     labels = cells.select("i", "j", F.struct("i", "j").alias("label"))
+    cached = None
     for rnd in range(max_rounds):
         incoming = (edges.join(labels.select(F.col("i").alias("ni"), F.col("j").alias("nj"),
                                              F.col("label").alias("nl")), ["ni", "nj"])
@@ -89,6 +90,9 @@ def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int
         else:
             updated = updated.persist()
         changed = updated.where("_changed").limit(1).count() > 0
+        if cached is not None:
+            cached.unpersist()
+        cached = updated
         labels = updated.select("i", "j", "label")
         if not changed:
             break

@@ -90,3 +90,58 @@ def with_curated(body: str, table: str = "inspections") -> str:
 CURATED_COLUMNS_SQL = (
     RAW_COLS + ", inspection_ts, approved_ts, year, month"
 )
+
+
+# Export lines split by CSV rules in SQL: a comma is prefixed so every field starts
+# with one; quoted fields lose their quotes and doubled quotes; empty fields are null.
+_LINE_FIELDS = (
+    "list_transform(regexp_extract_all(',' || {c}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1), "
+    "lambda f: nullif(CASE WHEN f[1] = '\"' THEN replace(f[2:-2], '\"\"', '\"') ELSE f END, ''))"
+)
+INT_SQL = "CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS INTEGER) END"
+DOUBLE_SQL = ("CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+              "OR {v} = 'NaN' THEN TRY_CAST({v} AS DOUBLE) END")
+
+
+def line_fields(col: str = "line") -> str:
+    """SQL expression: the fields of a CSV line as a list of text."""
+    return _LINE_FIELDS.format(c=col)
+
+
+def typed_lines_cte(name: str = "typed") -> str:
+    """CTEs ending in ``name``: record lines of ``raw_export_lines`` bound by
+    position to the typed 25-column layout, with ``file_name`` and ``line_no``."""
+    from pestgrid.schema import EXPORT_COLUMNS
+    cols = []
+    for i, (_, n, t) in enumerate(EXPORT_COLUMNS):
+        v = f"_f[{i + 1}]"
+        kind = t.simpleString()
+        cols.append((INT_SQL.format(v=v) if kind == "int" else DOUBLE_SQL.format(v=v) if kind == "double"
+                     else v) + f" AS {n}")
+    return (f"{name}_l AS (SELECT file_name, line_no, {line_fields()} AS _f FROM raw_export_lines "
+            f"WHERE line_no <> 1),\n{name} AS (SELECT file_name, line_no, {', '.join(cols)} FROM {name}_l)")
+
+
+def geo_records_cte(name: str = "geo") -> str:
+    """CTEs ending in ``name``: geo-valid export records bound by header names, with
+    ``INSPECTION_DATE`` parsed (12-hour) and ``Year``; no year filter."""
+    from pestgrid.schema import CSV_NAMES
+    binds = ", ".join(
+        f"_f[list_position(_names, '{c.strip().lower()}')] AS \"{c}\"" for c in CSV_NAMES)
+    lat = DOUBLE_SQL.format(v='"LATITUDE"')
+    lon = DOUBLE_SQL.format(v='"LONGITUDE"')
+    rest = ", ".join(f'"{c}"' for c in CSV_NAMES if c != "INSPECTION_DATE")
+    return f"""{name}_h AS (
+  SELECT file_name, list_transform(string_split(line, ','), lambda x: lower(trim(x))) AS _names
+  FROM raw_export_lines WHERE line_no = 1),
+{name}_b AS (
+  SELECT r.file_name, r.line_no, {binds}
+  FROM (SELECT file_name, line_no, {line_fields()} AS _f FROM raw_export_lines WHERE line_no <> 1) r
+  LEFT JOIN {name}_h h USING (file_name)),
+{name} AS (
+  SELECT {rest}, {ts12('"INSPECTION_DATE"')} AS "INSPECTION_DATE",
+         CAST(year({ts12('"INSPECTION_DATE"')}) AS INTEGER) AS "Year",
+         {lat} AS _lat, {lon} AS _lon
+  FROM {name}_b
+  WHERE "INSPECTION_DATE" IS NOT NULL AND "BOROUGH" IS NOT NULL AND "RESULT" IS NOT NULL
+    AND ({lat}) IS NOT NULL AND ({lon}) IS NOT NULL AND ({lat}) <> 0 AND ({lon}) <> 0)"""

@@ -64,3 +64,51 @@ def curate_inspection_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = ["scan_export_typed", "export_schema_check", "malformed_export_lines",
            "curate_inspection_export", "curate_export", "quarantine_lines", "RAW_NAMES"]
+
+
+def _sql():
+    from pestgrid.plans.curated_sql import curated_cte, line_fields, typed_lines_cte
+    from pestgrid.schema import CSV_NAMES, DOUBLE_COLUMNS, EXPORT_COLUMNS, INT_COLUMNS
+
+    typed = "WITH " + typed_lines_cte("typed") + "\nSELECT * FROM typed"
+    expected = ", ".join(f"({i + 1}, '{c}')" for i, c in enumerate(CSV_NAMES))
+    lowered = "[" + ", ".join(f"'{c.lower()}'" for c in CSV_NAMES) + "]"
+    schema_check = f"""
+WITH h AS (SELECT file_name, string_split(line, ',') AS names FROM raw_export_lines WHERE line_no = 1),
+e AS (SELECT * FROM (VALUES {expected}) t(position, expected)),
+per AS (
+  SELECT h.file_name, e.position, e.expected, h.names[e.position] AS found,
+         CASE WHEN lower(trim(h.names[e.position])) = lower(e.expected) THEN 'ok'
+              WHEN list_contains(list_transform(h.names, lambda x: lower(trim(x))), lower(e.expected)) THEN 'moved'
+              ELSE 'missing' END AS status
+  FROM h, e),
+ext AS (
+  SELECT file_name, CAST(i AS INTEGER) AS position, NULL::VARCHAR AS expected, names[i] AS found, 'extra' AS status
+  FROM (SELECT file_name, names, unnest(range(1, len(names) + 1)) AS i FROM h)
+  WHERE NOT list_contains({lowered}, lower(trim(names[i]))))
+SELECT * FROM per UNION ALL SELECT * FROM ext"""
+    num_checks = []
+    for i, (_, n, t) in enumerate(EXPORT_COLUMNS):
+        v = f"_f[{i + 1}]"
+        if n in INT_COLUMNS:
+            num_checks.append(f"({v} IS NOT NULL AND NOT coalesce(regexp_full_match({v}, '[+-]?[0-9]+') "
+                              f"AND TRY_CAST({v} AS INTEGER) IS NOT NULL, false))")
+        elif n in DOUBLE_COLUMNS:
+            num_checks.append(f"({v} IS NOT NULL AND NOT coalesce(regexp_full_match({v}, "
+                              f"'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') OR {v} = 'NaN', false))")
+    malformed = f"""
+WITH h AS (SELECT file_name, line AS header, len({line_fields('line')}) AS hn FROM raw_export_lines WHERE line_no = 1),
+r AS (SELECT file_name, line_no, line, {line_fields('line')} AS _f FROM raw_export_lines WHERE line_no <> 1),
+j AS (SELECT r.*, h.header, h.hn,
+             CASE WHEN r.line = h.header THEN 'header'
+                  WHEN len(_f) < h.hn THEN 'short'
+                  WHEN len(_f) > h.hn THEN 'long'
+                  WHEN {' OR '.join(num_checks)} THEN 'bad_number' END AS reason
+      FROM r LEFT JOIN h USING (file_name))
+SELECT file_name, line_no, line, reason FROM j WHERE reason IS NOT NULL"""
+    curated = ("WITH " + typed_lines_cte("typed") + ",\n"
+               + curated_cte("typed", "curated", ", file_name, line_no") + "\nSELECT * FROM curated")
+    return typed, schema_check, malformed, curated
+
+
+SCAN_EXPORT_TYPED_SQL, EXPORT_SCHEMA_CHECK_SQL, MALFORMED_EXPORT_LINES_SQL, CURATE_INSPECTION_EXPORT_SQL = _sql()

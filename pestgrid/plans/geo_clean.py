@@ -116,3 +116,38 @@ def reload_cleaned_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame
 def geo_clean_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geo-clean export of the export lines, as written and read back."""
     return geo_clean_rows(spark, data_dir)
+
+
+def _sql():
+    from pestgrid.plans.curated_sql import geo_records_cte
+    base = "WITH " + geo_records_cte("geo") + """,
+kept AS (SELECT * FROM geo WHERE "Year" BETWEEN 2009 AND 2025),
+cells AS (SELECT "Year" AS year, round_even(_lat * 1000, 0) / 1000 + 0.0 AS lat_rounded,
+                 round_even(_lon * 1000, 0) / 1000 + 0.0 AS lon_rounded
+          FROM kept WHERE NOT isnan(_lat) AND NOT isnan(_lon))
+"""
+    return {
+        "borough_counts": base + 'SELECT "BOROUGH" AS borough, count(*) AS rows FROM kept GROUP BY 1',
+        "borough_result_counts": base + 'SELECT "BOROUGH" AS borough, "RESULT" AS result, count(*) AS rows '
+                                        'FROM kept GROUP BY 1, 2 ORDER BY 1',
+        "density_grid_by_year": base + "SELECT year, lat_rounded, lon_rounded, count(*) AS count FROM cells "
+                                       "GROUP BY ALL",
+        "year_heat_grid": base + "SELECT lat_rounded, lon_rounded, count(*) AS count FROM cells "
+                                 'WHERE year = (SELECT min("Year") FROM kept) GROUP BY ALL',
+        "top_zip_codes": base + """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, zip_code ASC NULLS FIRST) AS INTEGER) AS rank, zip_code, rows
+FROM (SELECT "ZIP_CODE" AS zip_code, count(*) AS rows FROM kept GROUP BY 1)
+ORDER BY rows DESC, zip_code ASC NULLS FIRST LIMIT 10""",
+        "geo_yearly_counts": base + """
+SELECT 'before' AS stage, "Year" AS year, count(*) AS rows FROM geo GROUP BY 2
+UNION ALL SELECT 'after', "Year", count(*) FROM kept GROUP BY 2""",
+    }
+
+
+_GEO_SQL = _sql()
+BOROUGH_COUNTS_SQL = _GEO_SQL["borough_counts"]
+BOROUGH_RESULT_COUNTS_SQL = _GEO_SQL["borough_result_counts"]
+DENSITY_GRID_BY_YEAR_SQL = _GEO_SQL["density_grid_by_year"]
+YEAR_HEAT_GRID_SQL = _GEO_SQL["year_heat_grid"]
+TOP_ZIP_CODES_SQL = _GEO_SQL["top_zip_codes"]
+GEO_YEARLY_COUNTS_SQL = _GEO_SQL["geo_yearly_counts"]

@@ -88,3 +88,25 @@ def usable_point_count(spark: SparkSession, data_dir: str) -> int:
 __all__ = ["heat_points", "hottest_cells_per_borough_year", "hot_cell_regions", "map_point_sample",
            "approx_distinct_properties", "approx_lag_quantiles", "approx_top_zip_codes",
            "usable_coordinates"]
+
+
+HOT_CELL_REGIONS_SQL = "WITH RECURSIVE " + with_curated("""
+, hot AS (
+  SELECT CAST(round_even(latitude * 1000, 0) AS BIGINT) AS i, CAST(round_even(longitude * 1000, 0) AS BIGINT) AS j,
+         count(*) AS rat_signs
+  FROM curated
+  WHERE year BETWEEN 2009 AND 2025 AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND NOT isnan(latitude) AND NOT isnan(longitude) AND latitude <> 0 AND longitude <> 0
+    AND contains(result, 'Rat')
+  GROUP BY 1, 2 HAVING count(*) >= 25),
+edges AS (SELECT a.i, a.j, b.i AS bi, b.j AS bj FROM hot a JOIN hot b
+          ON abs(a.i - b.i) <= 1 AND abs(a.j - b.j) <= 1),
+reach(i, j, ri, rj) AS (
+  SELECT i, j, i, j FROM hot
+  UNION
+  SELECT e.bi, e.bj, r.ri, r.rj FROM reach r JOIN edges e ON e.i = r.i AND e.j = r.j),
+anchor AS (SELECT i, j, min([ri, rj]) AS a FROM reach GROUP BY i, j),
+sizes AS (SELECT a, count(*) AS region_cells FROM anchor GROUP BY a)
+SELECT h.i / 1000 AS lat_rounded, h.j / 1000 AS lon_rounded, h.rat_signs,
+       an.a[1] / 1000 AS region_lat, an.a[2] / 1000 AS region_lon, s.region_cells
+FROM hot h JOIN anchor an USING (i, j) JOIN sizes s USING (a)""")[len("WITH "):]

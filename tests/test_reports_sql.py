@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import compare
-from pestgrid.plans import catalog, dashboard, exports, feed, maps, profiles, reports
+from pestgrid.plans import catalog, dashboard, export_files, exports, feed, geo_clean, maps, profiles, reports
 
 CASES = [
     (catalog, "temporal_trends"), (catalog, "borough_hotspots"),
@@ -27,11 +27,15 @@ CASES = [
     (exports, "verify_curated_dataset"), (exports, "merge_legacy_history"),
     (feed, "stream_curate_feed"), (feed, "stream_monthly_trend"), (feed, "stream_borough_hotspots"),
     (feed, "stream_late_arrivals"), (feed, "feed_upsert_merge"), (feed, "stream_daily_cell_counts"),
-    (feed, "stream_feed_health"),
+    (feed, "stream_feed_health"), (feed, "stream_export_files"), (maps, "hot_cell_regions"),
+    (export_files, "scan_export_typed"), (export_files, "export_schema_check"),
+    (export_files, "malformed_export_lines"), (export_files, "curate_inspection_export"),
+    (geo_clean, "borough_counts"), (geo_clean, "borough_result_counts"), (geo_clean, "density_grid_by_year"),
+    (geo_clean, "year_heat_grid"), (geo_clean, "top_zip_codes"), (geo_clean, "geo_yearly_counts"),
 ]
 ORDERED = {"temporal_trends", "borough_hotspots", "yearly_counts", "nta_hotspots",
            "council_district_hotspots", "monthly_trend_zero_filled", "selection_month_counts",
-           "preview_parsed_dates", "zip_rat_hotspots", "property_repeat_inspections"}
+           "preview_parsed_dates", "zip_rat_hotspots", "property_repeat_inspections", "top_zip_codes"}
 
 
 def _curate_cases():

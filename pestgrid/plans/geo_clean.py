@@ -151,3 +151,15 @@ DENSITY_GRID_BY_YEAR_SQL = _GEO_SQL["density_grid_by_year"]
 YEAR_HEAT_GRID_SQL = _GEO_SQL["year_heat_grid"]
 TOP_ZIP_CODES_SQL = _GEO_SQL["top_zip_codes"]
 GEO_YEARLY_COUNTS_SQL = _GEO_SQL["geo_yearly_counts"]
+
+
+def _export_rows_sql() -> str:
+    from pestgrid.plans.curated_sql import geo_records_cte
+    cols = ", ".join(
+        ("strftime(\"INSPECTION_DATE\", '%Y-%m-%d %H:%M:%S') AS \"INSPECTION_DATE\"" if c == "INSPECTION_DATE"
+         else f'"{c}"') for c in CSV_NAMES)
+    return ("WITH " + geo_records_cte("geo")
+            + f'\nSELECT {cols}, CAST("Year" AS VARCHAR) AS "Year" FROM geo WHERE "Year" BETWEEN 2009 AND 2025')
+
+
+GEO_CLEAN_EXPORT_SQL = _export_rows_sql()

@@ -110,3 +110,8 @@ sizes AS (SELECT a, count(*) AS region_cells FROM anchor GROUP BY a)
 SELECT h.i / 1000 AS lat_rounded, h.j / 1000 AS lon_rounded, h.rat_signs,
        an.a[1] / 1000 AS region_lat, an.a[2] / 1000 AS region_lon, s.region_cells
 FROM hot h JOIN anchor an USING (i, j) JOIN sizes s USING (a)""")[len("WITH "):]
+
+
+APPROX_TOP_ZIP_CODES_SQL = with_curated("""
+SELECT zip_code, count(*) AS rows_estimate FROM curated WHERE zip_code IS NOT NULL GROUP BY zip_code
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM curated)""")

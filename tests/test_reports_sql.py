@@ -32,6 +32,7 @@ CASES = [
     (export_files, "malformed_export_lines"), (export_files, "curate_inspection_export"),
     (geo_clean, "borough_counts"), (geo_clean, "borough_result_counts"), (geo_clean, "density_grid_by_year"),
     (geo_clean, "year_heat_grid"), (geo_clean, "top_zip_codes"), (geo_clean, "geo_yearly_counts"),
+    (maps, "approx_top_zip_codes"),
 ]
 ORDERED = {"temporal_trends", "borough_hotspots", "yearly_counts", "nta_hotspots",
            "council_district_hotspots", "monthly_trend_zero_filled", "selection_month_counts",
@@ -61,3 +62,7 @@ def test_curation_matches_sql(spark, sf001, odd_dir, which):
     fn, sql = _curate_cases()[which]
     for d in (sf001, odd_dir):
         compare(fn(spark, d), sql, d)
+
+
+def test_geo_clean_export_rows(spark, sf001):
+    compare(geo_clean.geo_clean_export_rows(spark, sf001), geo_clean.GEO_CLEAN_EXPORT_SQL, sf001)

@@ -73,15 +73,16 @@ def apply_encodings(df: DataFrame, tables: dict[str, DataFrame], prior: float,
 
 
 def classifier_pipeline() -> Pipeline:
-    """Index and one-hot the categoricals, assemble with numeric features, fit a
-    regularised logistic regression."""
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    """Index the categoricals (one pass for all), one-hot them, assemble with the
+    numeric features and fit a regularised logistic regression."""
+    idx = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_i" for c in CATEGORICAL],
+                        handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     feats = [f"{c}_v" for c in CATEGORICAL] + list(NUMERIC) + [f"{k}_te" for k in ENCODED_KEYS]
     asm = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3)
-    return Pipeline(stages=[*idx, ohe, asm, lr])
+    return Pipeline(stages=[idx, ohe, asm, lr])
 
 
 def train_classifier(train: DataFrame) -> tuple[PipelineModel, dict[str, DataFrame], float]:

@@ -9,7 +9,13 @@ from pestgrid.operators.cleaning import dedup_by_key, filter_not_null, filter_ye
 from pestgrid.operators.profiling import null_counts as null_counts_op
 from pestgrid.plans.curate import curated_frame_of, write_curated
 from pestgrid.plans.curated_sql import curated_cte, with_curated
-from pestgrid.schema import CURATED_NAMES, DEDUP_KEY, STORED_CURATED_SCHEMA, sql_type_name
+from pestgrid.schema import (
+    CURATED_NAMES,
+    DEDUP_KEY,
+    STORED_CURATED_NAMES,
+    STORED_CURATED_SCHEMA,
+    sql_type_name,
+)
 from pestgrid.session import fresh_dir
 from pestgrid.sources.files import (
     scan_curated,
@@ -20,25 +26,31 @@ from pestgrid.sources.files import (
 from pestgrid.sources.tables import read_table
 
 
+def extract_rows(curated: DataFrame, lo: int = 2009, hi: int = 2025) -> DataFrame:
+    """Rows of the BI extract: curated rows of ``lo``-``hi`` with a borough, in the
+    curated dataset's stored column order (year and borough last)."""
+    return filter_not_null(filter_year_range(curated, lo, hi), "borough").select(*STORED_CURATED_NAMES)
+
+
 def export_extract(spark: SparkSession, curated_path: str, output: str,
                    lo: int = 2009, hi: int = 2025) -> None:
-    """Write the flat BI extract: curated rows of ``lo``-``hi`` with a borough.
+    """Write the flat BI extract of a written curated dataset.
 
     The year filter prunes partition directories; the borough filter is pushed
     to the partition listing as well. Year and borough go inside the files."""
-    df = filter_not_null(filter_year_range(scan_curated(spark, curated_path), lo, hi), "borough")
-    sink_parquet_flat(df, output)
+    sink_parquet_flat(extract_rows(scan_curated(spark, curated_path), lo, hi), output)
 
 
 def _bi_extract_path(spark: SparkSession, data_dir: str) -> str:
-    curated_path, _ = write_curated(spark, data_dir, "inspections")
+    """Write the extract of the ``inspections`` table's curated rows (curated as
+    they read back, without writing the partitioned dataset first)."""
     out = fresh_dir(spark, "bi_extract")
-    export_extract(spark, curated_path, out)
+    sink_parquet_flat(extract_rows(curated_frame_of(read_table(spark, data_dir, "inspections"))), out)
     return out
 
 
 def export_bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate ``inspections``, write the BI extract and return its rows read back."""
+    """Write the BI extract of ``inspections`` and return its rows read back."""
     return scan_parquet(spark, _bi_extract_path(spark, data_dir)).select(*CURATED_NAMES)
 
 

@@ -32,13 +32,20 @@ def _land(spark, sf001, root, pieces, order="arrived_at"):
 
 def _copy_files(paths, dest):
     """Move landed files into the watched folder, one per call."""
+    import time
+
     os.makedirs(dest, exist_ok=True)
+    base = time.time() - 10_000
     for p in paths:
         for name in os.listdir(p):
             if name.endswith(".parquet"):
                 src = os.path.join(p, name)
-                with open(src, "rb") as a, open(os.path.join(dest, os.path.basename(p) + ".parquet"), "wb") as b:
+                target = os.path.join(dest, os.path.basename(p) + ".parquet")
+                with open(src, "rb") as a, open(target, "wb") as b:
                     b.write(a.read())
+                # Landing order is the order the file source reads them in.
+                stamp = base + 10 * len(os.listdir(dest))
+                os.utime(target, (stamp, stamp))
 
 
 @pytest.mark.parametrize("order", ["arrived_at", "job_id"], ids=["arrival_order", "shuffled"])
@@ -77,3 +84,16 @@ def test_merge_and_health_in_batches(spark, sf001, scratch_dir):
     out, ck = os.path.join(scratch_dir, "late"), os.path.join(scratch_dir, "ck_l")
     J.quarantine_late(spark, watched, out, ck, max_files_per_trigger=1)
     compare(spark.read.parquet(out), FD.STREAM_LATE_ARRIVALS_SQL, sf001)
+
+
+def test_bounded_state_with_arrival_slack(spark, sf001, scratch_dir):
+    """With files delivered in arrival order, a watermark within the slack loses nothing."""
+    pieces = _land(spark, sf001, scratch_dir, 5, "arrived_at")
+    watched = os.path.join(scratch_dir, "watched")
+    _copy_files(pieces, watched)
+    out, ck = os.path.join(scratch_dir, "cells"), os.path.join(scratch_dir, "ck_d")
+    J.daily_cell_counts(spark, watched, out, ck, max_files_per_trigger=1, arrival_slack="1 day")
+    compare(J.daily_cell_report(spark, out), FD.STREAM_DAILY_CELL_COUNTS_SQL, sf001)
+    out, ck = os.path.join(scratch_dir, "late"), os.path.join(scratch_dir, "ck_l")
+    J.quarantine_late(spark, watched, out, ck, max_files_per_trigger=1, arrival_slack="1 day")
+    compare(spark.read.parquet(out), FD.STREAM_LATE_ARRIVALS_SQL, sf001)

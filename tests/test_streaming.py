@@ -97,3 +97,16 @@ def test_bounded_state_with_arrival_slack(spark, sf001, scratch_dir):
     out, ck = os.path.join(scratch_dir, "late"), os.path.join(scratch_dir, "ck_l")
     J.quarantine_late(spark, watched, out, ck, max_files_per_trigger=1, arrival_slack="1 day")
     compare(spark.read.parquet(out), FD.STREAM_LATE_ARRIVALS_SQL, sf001)
+
+
+def test_continuous_trigger_returns_a_running_query(spark, sf001, scratch_dir):
+    pieces = _land(spark, sf001, scratch_dir, 2, "arrived_at")
+    watched = os.path.join(scratch_dir, "watched")
+    _copy_files(pieces, watched)
+    out, ck = os.path.join(scratch_dir, "merge"), os.path.join(scratch_dir, "ck")
+    q = J.merge_feed(spark, watched, out, ck, processing_time="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    compare(J.merged_feed_report(spark, out), FD.FEED_UPSERT_MERGE_SQL, sf001)

@@ -216,3 +216,32 @@ def ordered_index(df: DataFrame, order: Sequence[Column], name: str = "idx") ->
     joined = sorted_df.join(F.broadcast(offsets.select("_pid", "_off", "_base")), "_pid")
     return joined.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast("long")) \
         .drop("_pid", "_mid", "_off", "_base")
+
+
+def ticket_followups(df: DataFrame) -> DataFrame:
+    """Per work-order ticket (null tickets left out): visits, and the borough, year
+    and rat finding of the first visit and the rat finding of the last visit.
+
+    First and last are the smallest and largest (inspection time, job id). Tickets
+    hold a few inspections each, so grouping by ticket spreads evenly."""
+    t = df.where(F.col("job_ticket_or_work_order_id").isNotNull())
+    order = F.struct("inspection_ts", "job_id")
+    per = t.groupBy("job_ticket_or_work_order_id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.min_by(F.struct("borough", "year", rat_flag().alias("rat")), order).alias("first"),
+        F.max_by(rat_flag(), order).alias("last_rat"))
+    return per.select("job_ticket_or_work_order_id", "visits", F.col("first.borough").alias("borough"),
+                      F.col("first.year").alias("year"), F.col("first.rat").alias("first_rat"), "last_rat")
+
+
+def followup_summary(tickets: DataFrame) -> DataFrame:
+    """Per borough and year of the first visit: tickets, mean visits, tickets whose
+    first visit found rat signs, how many of those a later visit found clear, and
+    that share."""
+    cleared = F.col("first_rat") & (F.col("visits") > 1) & ~F.col("last_rat")
+    out = tickets.groupBy("borough", "year").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.avg("visits").alias("mean_visits"),
+        F.count_if("first_rat").alias("first_rat_tickets"),
+        F.count_if(cleared).alias("cleared_tickets"))
+    return out.withColumn("cleared_share", F.try_divide(F.col("cleared_tickets"), F.col("first_rat_tickets")))

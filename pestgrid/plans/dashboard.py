@@ -107,3 +107,17 @@ UNION ALL SELECT 'total', NULL, NULL, NULL, count(*) FROM sel
 UNION ALL SELECT 'month', CAST(month AS VARCHAR), NULL, NULL, count(*) FROM sel GROUP BY month
 UNION ALL SELECT 'point', NULL, latitude, longitude, count(*) FROM sel
   WHERE NOT isnan(latitude) AND NOT isnan(longitude) GROUP BY latitude, longitude""")
+
+
+def dashboard_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows the dashboard serves: curate ``inspections``, read the written
+    partition directories back through a ``*/*`` glob (partition columns kept),
+    project the six dashboard columns and keep 2009-2025 rows with coordinates."""
+    from pestgrid.plans.curate import write_curated
+    from pestgrid.sources.files import scan_parquet_glob
+
+    path, _ = write_curated(spark, data_dir, "inspections")
+    return FA.dashboard_population(scan_parquet_glob(spark, path, "*/*"))
+
+
+DASHBOARD_POPULATION_SQL = with_curated(_POP + "\nSELECT * FROM pop")

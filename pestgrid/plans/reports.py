@@ -256,3 +256,29 @@ def usable_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated rows of 2009-2025 with usable coordinates: the point set of maps and clustering."""
     df = filter_year_range(curated_inspections(spark, data_dir), 2009, 2025)
     return df.where(usable_coordinates())
+
+
+def ticket_followup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether follow-up visits clear rat signs: per borough and year of a ticket's
+    first visit, tickets, mean visits, tickets whose first visit found rat signs
+    and the share of those a later visit found clear."""
+    return A.followup_summary(A.ticket_followups(curated_inspections(spark, data_dir)))
+
+
+TICKET_FOLLOWUP_SUMMARY_SQL = with_curated(f"""
+, v AS (SELECT *, {RAT} AS rat,
+               row_number() OVER (PARTITION BY job_ticket_or_work_order_id ORDER BY inspection_ts, job_id) AS r1,
+               row_number() OVER (PARTITION BY job_ticket_or_work_order_id
+                                  ORDER BY inspection_ts DESC, job_id DESC) AS r2,
+               count(*) OVER (PARTITION BY job_ticket_or_work_order_id) AS visits
+        FROM curated WHERE job_ticket_or_work_order_id IS NOT NULL),
+  t AS (SELECT f.job_ticket_or_work_order_id, f.visits, f.borough, f.year, coalesce(f.rat, false) AS first_rat,
+               coalesce(l.rat, false) AS last_rat
+        FROM (SELECT * FROM v WHERE r1 = 1) f JOIN (SELECT * FROM v WHERE r2 = 1) l
+          USING (job_ticket_or_work_order_id))
+SELECT borough, year, count(*) AS tickets, avg(visits) AS mean_visits,
+       count(*) FILTER (WHERE first_rat) AS first_rat_tickets,
+       count(*) FILTER (WHERE first_rat AND visits > 1 AND NOT last_rat) AS cleared_tickets,
+       (count(*) FILTER (WHERE first_rat AND visits > 1 AND NOT last_rat))::DOUBLE
+         / nullif(count(*) FILTER (WHERE first_rat), 0) AS cleared_share
+FROM t GROUP BY borough, year""")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pestgrid.functions.columns import usable_coordinates
 from pestgrid.operators import approx as AP
 from pestgrid.operators import geo as G
 from pestgrid.operators.cleaning import filter_year_range
@@ -80,16 +79,6 @@ def approx_top_zip_codes(spark: SparkSession, data_dir: str, support: float = 0.
     return AP.heavy_hitters(curated_inspections(spark, data_dir), "zip_code", support)
 
 
-def usable_point_count(spark: SparkSession, data_dir: str) -> int:
-    """Number of usable points (for checking samples)."""
-    return usable_points(spark, data_dir).count()
-
-
-__all__ = ["heat_points", "hottest_cells_per_borough_year", "hot_cell_regions", "map_point_sample",
-           "approx_distinct_properties", "approx_lag_quantiles", "approx_top_zip_codes",
-           "usable_coordinates"]
-
-
 HOT_CELL_REGIONS_SQL = "WITH RECURSIVE " + with_curated("""
 , hot AS (
   SELECT CAST(round_even(latitude * 1000, 0) AS BIGINT) AS i, CAST(round_even(longitude * 1000, 0) AS BIGINT) AS j,

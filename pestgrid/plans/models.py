@@ -32,8 +32,12 @@ def rat_activity_classifier(spark: SparkSession, data_dir: str, last_train_year:
                             model_dir: str | None = None) -> DataFrame:
     """Train on curated rows up to ``last_train_year``, store the model, and score
     every row of ``first_year``-``last_year`` with its probability of rat signs."""
-    cur = curated_inspections(spark, data_dir).withColumn("label", rat_flag().cast("int"))
-    cur = cur.where(F.col("year") <= last_year).persist()
+    # Only the label, the identifiers kept in the output and the model's inputs
+    # are cached (spilling to disk if needed).
+    used = ["job_id", "year", "month", "inspection_type", "borough", "job_progress", "latitude",
+            "longitude", "bbl", "nta"]
+    cur = (curated_inspections(spark, data_dir).where(F.col("year") <= last_year)
+           .select(*used, rat_flag().cast("int").alias("label")).persist())
     train = cur.where(F.col("year") <= last_train_year)
     model, tables, prior = M.train_classifier(train)
     path = model_dir or fresh_dir(spark, "rat_classifier")

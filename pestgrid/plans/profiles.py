@@ -149,8 +149,8 @@ FROM parsed GROUP BY job_ticket_or_work_order_id, inspection_ts"""
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition in the raw records: exact repeats, unparsed times and key duplicates.
 
-    Three shuffles: distinct full rows, distinct keys, and the final one-row join of
-    the counts is done from scalars in one aggregate each."""
+    Three aggregates over the raw rows (plain counts; distinct full rows; distinct
+    keys of parsed rows), each reduced to one row and joined on a constant key."""
     raw = _raw(spark, data_dir)
     parsed = parse_times(raw, choose_date_format(raw))
     totals = parsed.agg(

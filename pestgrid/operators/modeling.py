@@ -81,7 +81,7 @@ def classifier_pipeline() -> Pipeline:
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     feats = [f"{c}_v" for c in CATEGORICAL] + list(NUMERIC) + [f"{k}_te" for k in ENCODED_KEYS]
     asm = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=1e-3)
     return Pipeline(stages=[idx, ohe, asm, lr])
 
 

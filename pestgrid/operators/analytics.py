@@ -68,13 +68,19 @@ def result_counts(df: DataFrame) -> DataFrame:
     return df.where(F.col("result").isNotNull()).groupBy("result").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def result_share(df: DataFrame) -> DataFrame:
-    """Rows per non-null result and their share of all rows with a result.
+def with_grand_total(counts: DataFrame, measure: str, name: str = "_total") -> DataFrame:
+    """Add the sum of ``measure`` over all rows as a column.
+
+    The total is a scalar subquery (a partial-then-final aggregate reusing the
+    grouped rows' exchange), so the grouped rows never meet in one task."""
+    return counts.withColumn(name, counts.agg(F.sum(measure)).scalar())
 
-    The share's denominator is a window over the already grouped rows, whose
-    number is the number of distinct results."""
+
+def result_share(df: DataFrame) -> DataFrame:
+    """Rows per non-null result and their share of all rows with a result."""
     counts = result_counts(df)
-    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
+    return (with_grand_total(counts, "rows")
+            .withColumn("share", F.col("rows") / F.col("_total")).drop("_total"))
 
 
 def area_counts(df: DataFrame, area: str = "borough") -> DataFrame:

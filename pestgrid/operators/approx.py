@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pestgrid.operators.analytics import with_grand_total
+
 
 def approx_distinct(col: str, lg_config_k: int = 14) -> Column:
     """Distinct count estimate from an HLL sketch (relative standard error about
@@ -42,8 +44,7 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01) -> DataFrame:
     partition before the shuffle, which for a low-cardinality key such as a ZIP
     code is smaller than a sketch."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("rows_estimate"))
-    # The grand total is summed over the grouped rows: one row per distinct value.
-    with_total = counts.withColumn("_n", F.sum("rows_estimate").over(Window.partitionBy()))
+    with_total = with_grand_total(counts, "rows_estimate", "_n")
     return (with_total.where(F.col(col).isNotNull()
                              & (F.col("rows_estimate") >= F.lit(support) * F.col("_n")))
             .select(col, "rows_estimate"))

@@ -149,22 +149,19 @@ FROM parsed GROUP BY job_ticket_or_work_order_id, inspection_ts"""
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition in the raw records: exact repeats, unparsed times and key duplicates.
 
-    Three aggregates over the raw rows (plain counts; distinct full rows; distinct
-    keys of parsed rows), each reduced to one row and joined on a constant key."""
+    Three aggregates over the raw rows: plain counts, and the distinct full rows
+    and distinct keys of parsed rows as scalar subqueries."""
     raw = _raw(spark, data_dir)
     parsed = parse_times(raw, choose_date_format(raw))
     totals = parsed.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("inspection_ts").isNotNull()).alias("parsed_rows"),
         F.count_if(F.col("inspection_ts").isNotNull() & F.col(TICKET).isNull()).alias("null_ticket_rows"))
-    distinct_rows = raw.select(*RAW_NAMES).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct_rows = raw.select(*RAW_NAMES).distinct().agg(F.count(F.lit(1)))
     curated_rows = (parsed.where(F.col("inspection_ts").isNotNull()).select(*DEDUP_KEY).distinct()
-                    .agg(F.count(F.lit(1)).alias("curated_rows")))
-    one = F.lit(1)
-    out = (totals.withColumn("_k", one)
-           .join(distinct_rows.withColumn("_k", one), "_k")
-           .join(curated_rows.withColumn("_k", one), "_k"))
-    return out.select("rows", "distinct_rows", "parsed_rows", "curated_rows", "null_ticket_rows")
+                    .agg(F.count(F.lit(1))))
+    return totals.select("rows", distinct_rows.scalar().alias("distinct_rows"), "parsed_rows",
+                         curated_rows.scalar().alias("curated_rows"), "null_ticket_rows")
 
 
 DUPLICATE_AUDIT_SQL = "WITH " + parsed_cte("inspections") + """

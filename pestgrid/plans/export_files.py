@@ -38,13 +38,25 @@ def quarantine_lines(spark: SparkSession, lines: DataFrame, output: str) -> Data
 
 
 def malformed_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine export lines that do not fit the layout, written beside curated output."""
-    return quarantine_lines(spark, _lines(spark, data_dir), fresh_dir(spark, "quarantine"))
+    """Curate the export lines and return the lines quarantined beside the curated output."""
+    out = fresh_dir(spark, "curated_export") + "/curated"
+    curate_export(spark, _lines(spark, data_dir), out)
+    return spark.read.parquet(quarantine_beside(out))
+
+
+def quarantine_beside(output: str) -> str:
+    """Where a curation run writes the export lines it quarantines: a sibling of its output."""
+    return output.rstrip("/") + "_quarantine"
 
 
-def curate_export(spark: SparkSession, lines: DataFrame, output: str):
+def curate_export(spark: SparkSession, lines: DataFrame, output: str, quarantine: bool = True):
     """Curate every record line of an export (one date-layout decision for all
-    files); records sharing a job_id go to the earliest file and line."""
+    files); records sharing a job_id go to the earliest file and line. Lines
+    that do not fit the layout are also written beside the output (see
+    :func:`quarantine_beside`); they are still curated as the positional read
+    binds them, as a CSV reader would."""
+    if quarantine:
+        EL.malformed_lines(lines).write.mode("overwrite").parquet(quarantine_beside(output))
     mismatched = EL.header_check(lines).where(F.col("status") != "ok").agg(
         F.count_distinct("file_name").alias("files")).first()["files"]
     if mismatched:
@@ -57,7 +69,7 @@ def curate_export(spark: SparkSession, lines: DataFrame, output: str):
 
 def curate_inspection_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the raw export files as the typed table is curated; rows read back."""
-    out = fresh_dir(spark, "curated_export")
+    out = fresh_dir(spark, "curated_export") + "/curated"
     curate_export(spark, _lines(spark, data_dir), out)
     return scan_curated(spark, out).select(*CURATED_NAMES)
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,36 +37,70 @@ def _complete_children(spark: SparkSession, root: str, prefix: str) -> list[int]
 
 
 class BatchLog:
-    """Rows appended per micro-batch under ``root/batch_id=N``."""
+    """Rows appended per micro-batch under ``root/batch_id=N``.
+
+    Readers merge the log per key. Every ``compact_every`` batches the merged
+    state is also written as a snapshot under ``root_snapshots/upto=N``;
+    readers then take the newest snapshot plus the batches after it, so a long
+    stream is not re-read from its first batch."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
-                 partition_by: Sequence[str] = ()):
+                 partition_by: Sequence[str] = (), compact_every: int = 50):
         self.spark, self.root, self.schema, self.partition_by = spark, root.rstrip("/"), schema, tuple(partition_by)
+        self.snap_root = self.root + "_snapshots"
+        self.compact_every = compact_every
+
+    def _writer(self, df: DataFrame):
+        w = df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
+        return w.partitionBy(*self.partition_by) if self.partition_by else w
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id``'s rows."""
-        w = df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
-        if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        w.parquet(f"{self.root}/batch_id={batch_id}")
+        self._writer(df).parquet(f"{self.root}/batch_id={batch_id}")
 
-    def read(self) -> DataFrame:
-        """Every logged row of finished batches, with its ``batch_id``."""
-        done = _complete_children(self.spark, self.root, "batch_id=")
+    def _full_schema(self) -> StructType:
         data = [f for f in self.schema.fields if f.name not in self.partition_by]
         parts = [self.schema[c] for c in self.partition_by]
-        schema = StructType(data + [StructType().add("batch_id", "long").fields[0]] + parts)
-        if not done:
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
-                .where(F.col("batch_id").isin(done)))
-
-    def best_per_key(self, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-        """One row per key (nulls equal): the first by ``order`` across all batches."""
+        return StructType(data + [StructField("batch_id", LongType())] + parts)
+
+    def read(self, snapshot_before: int | None = None, upto: int | None = None) -> DataFrame:
+        """Logged rows with their ``batch_id``: the newest snapshot (older than
+        ``snapshot_before`` when given) and the finished batches after it, up to
+        ``upto`` when given. Snapshot rows carry the snapshot's batch id."""
+        snaps = [v for v in _complete_children(self.spark, self.snap_root, "upto=")
+                 if snapshot_before is None or v < snapshot_before]
+        base = snaps[-1] if snaps else None
+        done = [b for b in _complete_children(self.spark, self.root, "batch_id=")
+                if (base is None or b > base) and (upto is None or b <= upto)]
+        parts = []
+        if done:
+            parts.append(self.spark.read.schema(self._full_schema()).option("basePath", self.root)
+                         .parquet(self.root).where(F.col("batch_id").isin(done)))
+        if base is not None:
+            snap = self.spark.read.schema(self.schema).parquet(f"{self.snap_root}/upto={base}")
+            parts.append(snap.withColumn("batch_id", F.lit(base).cast("long")))
+        if not parts:
+            return self.spark.createDataFrame([], self._full_schema())
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def best_per_key(self, keys: Sequence[str], order: Sequence[Column], **read_args) -> DataFrame:
+        """One row per key (nulls equal): the first by ``order`` across the log."""
         w = Window.partitionBy(*keys).orderBy(*order)
-        return (self.read().withColumn("_rn", F.row_number().over(w))
+        return (self.read(**read_args).withColumn("_rn", F.row_number().over(w))
                 .where("_rn = 1").drop("_rn", "batch_id"))
 
+    def compact(self, batch_id: int, keys: Sequence[str], order: Sequence[Column]) -> None:
+        """Every ``compact_every`` batches, write the merged state up to ``batch_id``
+        as a snapshot. A replayed batch rewrites the same snapshot from the same
+        inputs (it never reads the snapshot it writes)."""
+        if not self.compact_every or (batch_id + 1) % self.compact_every:
+            return
+        merged = self.best_per_key(keys, order, snapshot_before=batch_id, upto=batch_id)
+        self._writer(merged).parquet(f"{self.snap_root}/upto={batch_id}")
+
 
 class VersionedTable:
     """A small result kept as versions ``root/v=N``, one per batch that changed it."""

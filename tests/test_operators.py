@@ -151,3 +151,20 @@ def test_result_tables_replay_a_batch_idempotently(spark, scratch_dir):
     for _ in range(2):   # batch 1 applied twice
         vt.add_counts(spark.createDataFrame([("a", 2), ("b", -1)], schema), 1, ["k"], ["n"], drop_empty="n")
     assert {r.k: r.n for r in vt.read().collect()} == {"a": 3}
+
+
+def test_batch_log_snapshots_keep_the_merged_state(spark, scratch_dir):
+    schema = spark.createDataFrame([], "k string, v long, arrived long").schema
+    log = BatchLog(spark, os.path.join(scratch_dir, "log"), schema, compact_every=2)
+    first = [F.col("arrived").asc()]
+    batches = [[("a", 1, 5), ("b", 1, 9)], [("a", 2, 3)], [("b", 3, 1), ("c", 1, 7)], [("a", 4, 8)],
+               [("c", 5, 2)]]
+    for i, rows in enumerate(batches):
+        for _ in range(2 if i == 1 else 1):   # batch 1 is replayed, compaction included
+            log.write(spark.createDataFrame(rows, schema), i)
+            log.compact(i, ["k"], first)
+    snaps = os.listdir(os.path.join(scratch_dir, "log_snapshots"))
+    assert sorted(s for s in snaps if s.startswith("upto=")) == ["upto=1", "upto=3"]
+    got = {r.k: r.v for r in log.best_per_key(["k"], first).collect()}
+    assert got == {"a": 2, "b": 3, "c": 5}
+    assert log.read().count() == 4   # the snapshot up to batch 3 (three keys) and batch 4

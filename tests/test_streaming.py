@@ -110,3 +110,17 @@ def test_continuous_trigger_returns_a_running_query(spark, sf001, scratch_dir):
     finally:
         q.stop()
     compare(J.merged_feed_report(spark, out), FD.FEED_UPSERT_MERGE_SQL, sf001)
+
+
+def test_snapshots_during_a_long_stream(spark, sf001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(J, "COMPACT_EVERY", 2)
+    pieces = _land(spark, sf001, scratch_dir, 6, "job_id")
+    watched = os.path.join(scratch_dir, "watched")
+    _copy_files(pieces, watched)
+    out, ck = os.path.join(scratch_dir, "curated"), os.path.join(scratch_dir, "ck_c")
+    J.curate_feed(spark, watched, out, ck, max_files_per_trigger=1)
+    assert any(n.startswith("upto=") for n in os.listdir(out + "_snapshots"))
+    compare(J.curated_feed_report(spark, out), FD.STREAM_CURATE_FEED_SQL, sf001)
+    out, ck = os.path.join(scratch_dir, "health"), os.path.join(scratch_dir, "ck_h")
+    J.feed_health(spark, watched, out, ck, max_files_per_trigger=1)
+    compare(J.feed_health_report(spark, out), FD.STREAM_FEED_HEALTH_SQL, sf001)

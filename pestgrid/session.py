@@ -9,16 +9,24 @@ points at them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
+    """The cluster's shared checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``); a local-mode
+    session without one gets a fresh temporary folder, registered as its
+    checkpoint folder, since there all executors share the one machine."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pestgrid-local-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir to a location every executor can reach")

@@ -251,3 +251,20 @@ def followup_summary(tickets: DataFrame) -> DataFrame:
         F.count_if("first_rat").alias("first_rat_tickets"),
         F.count_if(cleared).alias("cleared_tickets"))
     return out.withColumn("cleared_share", F.try_divide(F.col("cleared_tickets"), F.col("first_rat_tickets")))
+
+
+def repeat_rat_properties(df: DataFrame, area: str = "borough") -> DataFrame:
+    """Per area and year: properties with rat findings that year, and how many of
+    them also had rat findings the previous calendar year (repeat infestations).
+
+    Rows are first reduced to one per (property, year) with partial aggregation,
+    so a property holding a large share of rows is one row per year; the
+    previous-year match is an equi-join of those reduced rows on (property, year)."""
+    per = (df.where(F.col("bbl").isNotNull() & rat_flag())
+           .groupBy("bbl", "year").agg(F.min(area).alias(area)))
+    prev = per.select("bbl", (F.col("year") + 1).alias("year"), F.lit(True).alias("_prev"))
+    joined = per.join(prev, ["bbl", "year"], "left")
+    out = joined.groupBy(area, "year").agg(
+        F.count(F.lit(1)).alias("rat_properties"),
+        F.count_if(F.col("_prev").isNotNull()).alias("repeat_properties"))
+    return out.withColumn("repeat_share", F.col("repeat_properties") / F.col("rat_properties"))

@@ -282,3 +282,20 @@ SELECT borough, year, count(*) AS tickets, avg(visits) AS mean_visits,
        (count(*) FILTER (WHERE first_rat AND visits > 1 AND NOT last_rat))::DOUBLE
          / nullif(count(*) FILTER (WHERE first_rat), 0) AS cleared_share
 FROM t GROUP BY borough, year""")
+
+
+def repeat_rat_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat infestations: per borough and year (2009-2025), properties with rat
+    findings and how many also had rat findings the year before. A property's
+    borough is the smallest borough text among its rat findings that year."""
+    df = filter_year_range(curated_inspections(spark, data_dir), 2009, 2025)
+    return A.repeat_rat_properties(df, "borough")
+
+
+REPEAT_RAT_PROPERTIES_SQL = with_curated(f"""
+, per AS (SELECT bbl, year, min(borough) AS borough FROM curated
+          WHERE bbl IS NOT NULL AND {RAT} AND year BETWEEN 2009 AND 2025 GROUP BY bbl, year),
+  j AS (SELECT p.*, q.bbl IS NOT NULL AS had_prev FROM per p LEFT JOIN per q ON q.bbl = p.bbl AND q.year = p.year - 1)
+SELECT borough, year, count(*) AS rat_properties, count(*) FILTER (WHERE had_prev) AS repeat_properties,
+       (count(*) FILTER (WHERE had_prev))::DOUBLE / count(*) AS repeat_share
+FROM j GROUP BY borough, year""")

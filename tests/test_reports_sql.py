@@ -33,6 +33,7 @@ CASES = [
     (geo_clean, "borough_counts"), (geo_clean, "borough_result_counts"), (geo_clean, "density_grid_by_year"),
     (geo_clean, "year_heat_grid"), (geo_clean, "top_zip_codes"), (geo_clean, "geo_yearly_counts"),
     (maps, "approx_top_zip_codes"), (dashboard, "dashboard_population"), (reports, "ticket_followup_summary"),
+    (reports, "repeat_rat_properties"),
 ]
 ORDERED = {"temporal_trends", "borough_hotspots", "yearly_counts", "nta_hotspots",
            "council_district_hotspots", "monthly_trend_zero_filled", "selection_month_counts",

@@ -70,11 +70,15 @@ def _neighbour_edges(cells: DataFrame) -> DataFrame:
 def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int = 4,
                     max_rounds: int = 10_000) -> DataFrame:
     """Label each cell ``(i, j)`` with the smallest ``(i, j)`` of its connected
-    region under 8-neighbourhood, by iterated min-label propagation.
-
-    Each round is two small joins over the cell set; it stops when no label
-    changes, after at most the region diameter rounds. Lineage is cut with a
-    reliable checkpoint every few rounds."""
+    region under 8-neighbourhood.
+
+    Each round takes the smallest label among a cell's neighbours, then jumps:
+    a cell adopts the label of the cell its label names (always in the same
+    region). Jumping shortens label chains geometrically, so the number of
+    rounds grows with the logarithm of a region's diameter rather than with
+    the diameter. Each round is a few equi-joins over the cell set; it stops
+    when no label changes. Lineage is cut with a reliable checkpoint every few
+    rounds."""
     edges = _neighbour_edges(cells).persist()
     labels = cells.select("i", "j", F.struct("i", "j").alias("label"))
     cached = None
@@ -82,9 +86,12 @@ def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int
         incoming = (edges.join(labels.select(F.col("i").alias("ni"), F.col("j").alias("nj"),
                                              F.col("label").alias("nl")), ["ni", "nj"])
                     .groupBy("i", "j").agg(F.min("nl").alias("nl")))
-        updated = (labels.join(incoming, ["i", "j"], "left")
-                   .select("i", "j", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                           (F.coalesce("nl", "label") < F.col("label")).alias("_changed")))
+        spread = (labels.join(incoming, ["i", "j"], "left")
+                  .select("i", "j", "label", F.least("label", F.coalesce("nl", "label")).alias("new")))
+        owners = spread.select(F.struct("i", "j").alias("new"), F.col("new").alias("jump"))
+        updated = (spread.join(owners, "new", "left")
+                   .select("i", "j", F.least("new", F.coalesce("jump", "new")).alias("next"), "label")
+                   .select("i", "j", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("_changed")))
         if (rnd + 1) % checkpoint_every == 0:
             updated = updated.checkpoint()
         else:

@@ -122,3 +122,18 @@ def test_forecast_covers_next_twelve_months(spark, sf001):
         .agg(F.max(F.col("year") * 12 + F.col("month") - 1)).first()[0]
     months = sorted({r.year * 12 + r.month - 1 for r in fc})
     assert months == list(range(last + 1, last + 13))
+
+
+def test_connected_regions_long_snake(spark):
+    # Made-up cells: a serpentine region 12 rows x 10 columns with walls, whose
+    # smallest cell is at the far end of the path, and a separate diagonal chain.
+    snake = []
+    for r in range(0, 24, 2):
+        snake += [(r, c) for c in range(10)]
+        snake.append((r + 1, 9 if (r // 2) % 2 == 0 else 0))
+    chain = [(100 + k, 100 + k) for k in range(30)]
+    cells = snake + chain
+    df = spark.createDataFrame(cells, "i long, j long")
+    got = {(r.i, r.j): (r.label.i, r.label.j) for r in G.connected_cells(spark, df).collect()}
+    want = {c: a for c, (a, _) in _components(cells).items()}
+    assert got == want

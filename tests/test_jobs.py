@@ -82,3 +82,15 @@ def test_cli_curates_a_csv_folder(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "curated")
     assert main(["curate", "--input", csv_dir, "--output", out]) == 0
     assert scan_curated(spark, out).where(F.col("year").isNotNull()).count() > 0
+
+
+def test_cli_runs_a_feed_stream(spark, sf001, scratch_dir):
+    from oracle import compare
+    from pestgrid.__main__ import main
+    from pestgrid.plans import feed as FD
+    from pestgrid.sources.tables import table_path
+    from pestgrid.streaming import jobs as J
+    out, ck = os.path.join(scratch_dir, "merge"), os.path.join(scratch_dir, "ck")
+    assert main(["stream-feed", "merge", "--input", table_path(sf001, "inspection_feed"),
+                 "--output", out, "--checkpoint", ck]) == 0
+    compare(J.merged_feed_report(spark, out), FD.FEED_UPSERT_MERGE_SQL, sf001)

@@ -2,7 +2,7 @@
 
 An export record has 25 columns in a fixed order. CSV exports name them in
 capitals (three names contain spaces); typed tables use lower-case names with
-underscores. Binding is positional, so the order below is the contract.
+underscores. Binding is positional, so the order below is what every reader relies on.
 """
 
 from __future__ import annotations

@@ -1,8 +1,9 @@
 """Cleaning operators: parse times by the whole-input format rule, deduplicate, filter.
 
-Every operator is a pure ``DataFrame -> DataFrame`` transform except
-:func:`choose_date_format`, which runs one aggregate over the input to pick the
-date layout before the rest of the plan is fixed.
+Every operator is a pure, lazy ``DataFrame -> DataFrame`` transform. The
+whole-input date-layout rule is a scalar subquery (:func:`date_only_rule`),
+evaluated once when the plan runs; :func:`choose_date_format` applies the same
+rule eagerly for jobs that report which layout they used.
 """
 
 from __future__ import annotations
@@ -57,6 +58,32 @@ def choose_date_format(
     return FORMAT_12H
 
 
+def date_only_rule(df: DataFrame, text_col: str = "inspection_date",
+                   threshold: float = FALLBACK_THRESHOLD) -> Column:
+    """The whole-input layout rule as a lazy boolean: strictly more than
+    ``threshold`` of all rows fail the 12-hour layout (false for no rows).
+
+    A scalar subquery, evaluated once when the plan runs, so a DataFrame built
+    with it stays lazy."""
+    share = F.try_divide(F.count_if(parse_timestamp_12h(F.col(text_col)).isNull()), F.count(F.lit(1)))
+    return df.agg(F.coalesce(share > threshold, F.lit(False))).scalar()
+
+
+def parse_times_by_rule(df: DataFrame, threshold: float = FALLBACK_THRESHOLD) -> DataFrame:
+    """Add ``inspection_ts``, ``approved_ts`` and ``format`` with the layout the
+    whole-input rule picks, without running a job now."""
+    date_only = date_only_rule(df, "inspection_date", threshold)
+
+    def ts(c: str) -> Column:
+        return F.when(date_only, parse_timestamp(F.col(c), FORMAT_DATE_ONLY)) \
+            .otherwise(parse_timestamp(F.col(c), FORMAT_12H))
+
+    return df.withColumns({
+        "inspection_ts": ts("inspection_date"), "approved_ts": ts("approved_date"),
+        "format": F.when(date_only, F.lit(FORMAT_DATE_ONLY)).otherwise(F.lit(FORMAT_12H)),
+    })
+
+
 def parse_times(df: DataFrame, fmt: str = FORMAT_12H) -> DataFrame:
     """Add ``inspection_ts`` and ``approved_ts`` parsed with one layout."""
     return df.withColumns({
@@ -171,15 +198,14 @@ def curate_frame(
 ) -> DataFrame:
     """Raw export records to curated rows (lazy).
 
-    Parse both times with one layout for the whole input (picked by
-    :func:`choose_date_format` unless ``fmt`` is given), drop rows with no
+    Parse both times with one layout for the whole input (the rule of
+    :func:`date_only_rule` unless ``fmt`` is given), drop rows with no
     inspection time, keep the lowest ``job_id`` per (ticket, inspection time)
     and add year and month. ``tie_break`` orders rows that share a ``job_id``;
     ``keep`` names extra columns carried to the output.
     """
-    if fmt is None:
-        fmt = choose_date_format(raw)
-    parsed = parse_times(raw, fmt).where(F.col("inspection_ts").isNotNull())
+    timed = parse_times_by_rule(raw) if fmt is None else parse_times(raw, fmt)
+    parsed = timed.where(F.col("inspection_ts").isNotNull())
     order = [F.col("job_id").asc_nulls_last(), *tie_break]
     survivors = dedup_by_key(parsed, DEDUP_KEY, order)
     return add_calendar_parts(survivors).select(*CURATED_NAMES, *keep)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestgrid.operators.analytics import ordered_index
@@ -43,12 +43,13 @@ def facet_options(df: DataFrame, facets: Sequence[str] = FACETS) -> DataFrame:
             .select("facet", "value", (F.col("idx") - F.col("_start") + 1).cast("int").alias("rank")))
 
 
-def filter_facets(df: DataFrame, year: int, boroughs: Sequence[str] | None = None,
+def filter_facets(df: DataFrame, year: int | Column, boroughs: Sequence[str] | None = None,
                   results: Sequence[str] | None = None) -> DataFrame:
     """Rows of the selection: the year, borough in the list and result in the list.
 
-    ``None`` keeps every non-null value; an empty list keeps nothing."""
-    cond = F.col("year") == F.lit(year)
+    ``year`` is a number or a Column (such as :func:`default_year`). ``None``
+    keeps every non-null value; an empty list keeps nothing."""
+    cond = F.col("year") == (year if isinstance(year, Column) else F.lit(year))
     for col, values in (("borough", boroughs), ("result", results)):
         if values is None:
             cond = cond & F.col(col).isNotNull()
@@ -64,7 +65,6 @@ def selection_is_empty(df: DataFrame) -> bool:
     return df.isEmpty()
 
 
-def default_year(df: DataFrame) -> int | None:
-    """The dashboard's initial year: the smallest year option."""
-    row = df.agg(F.min("year").alias("y")).first()
-    return None if row is None else row["y"]
+def default_year(df: DataFrame) -> Column:
+    """The dashboard's initial year: the smallest year option, as a scalar subquery."""
+    return df.agg(F.min("year")).scalar()

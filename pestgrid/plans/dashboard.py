@@ -44,12 +44,9 @@ FROM o""")
 
 def selection(pop: DataFrame, year: int | None = None, boroughs: Sequence[str] | None = None,
               results: Sequence[str] | None = None) -> DataFrame:
-    """The selected rows; ``year`` defaults to the smallest option."""
-    if year is None:
-        year = FA.default_year(pop)
-    if year is None:
-        return pop.where(F.lit(False))
-    return FA.filter_facets(pop, year, boroughs, results)
+    """The selected rows; ``year`` defaults to the smallest option (none for an
+    empty population)."""
+    return FA.filter_facets(pop, FA.default_year(pop) if year is None else year, boroughs, results)
 
 
 def selection_month_counts(spark: SparkSession, data_dir: str, year: int | None = None,

@@ -87,9 +87,8 @@ def density_grid_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_heat_grid(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """One year's records per 0.001-degree cell; the year defaults to the smallest present."""
     pts = _numeric_coords(geo_clean_rows(spark, data_dir))
-    if year is None:
-        year = pts.agg(F.min("year").alias("y")).first()["y"]
-    return G.density_grid(pts.where(F.col("year") == F.lit(year)), 3)
+    chosen = pts.agg(F.min("year")).scalar() if year is None else F.lit(year)
+    return G.density_grid(pts.where(F.col("year") == chosen), 3)
 
 
 def top_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,3 +168,11 @@ def test_batch_log_snapshots_keep_the_merged_state(spark, scratch_dir):
     got = {r.k: r.v for r in log.best_per_key(["k"], first).collect()}
     assert got == {"a": 2, "b": 3, "c": 5}
     assert log.read().count() == 4   # the snapshot up to batch 3 (three keys) and batch 4
+
+
+def test_default_year_selection_on_empty_population(spark):
+    pop = spark.createDataFrame([], "year int, borough string, result string, month int")
+    assert FA.filter_facets(pop, FA.default_year(pop)).count() == 0
+    df = spark.createDataFrame([(2011, "Bronx", "Passed", 3), (2010, "Bronx", "Passed", 4)],
+                               "year int, borough string, result string, month int")
+    assert [r.month for r in FA.filter_facets(df, FA.default_year(df)).collect()] == [4]

@@ -137,3 +137,32 @@ def test_connected_regions_long_snake(spark):
     got = {(r.i, r.j): (r.label.i, r.label.j) for r in G.connected_cells(spark, df).collect()}
     want = {c: a for c, (a, _) in _components(cells).items()}
     assert got == want
+
+
+def test_density_clusters_against_brute_force(spark, sf001):
+    rats = usable_points(spark, sf001).where(rat_flag()).select("latitude", "longitude").collect()
+    counts = {}
+    for r in rats:
+        k = (int(np.rint(r.latitude * 1000)), int(np.rint(r.longitude * 1000)))
+        counts[k] = counts.get(k, 0) + 1
+    dense = {k for k, v in counts.items() if v >= 5}
+    comp = _components(dense)
+    cluster_of = {k: comp[k][0] for k in dense}
+    for k in counts:
+        if k not in dense:
+            near = [comp[(k[0] + a, k[1] + b)][0] for a in (-1, 0, 1) for b in (-1, 0, 1)
+                    if (k[0] + a, k[1] + b) in dense]
+            if near:
+                cluster_of[k] = min(near)
+    anchors = sorted(set(cluster_of.values()))
+    want_points = {a: 0 for a in anchors}
+    for k, a in cluster_of.items():
+        want_points[a] += counts[k]
+    noise = sum(v for k, v in counts.items() if k not in cluster_of)
+    res = models.density_hotspot_clusters(spark, sf001, min_points=5).collect()
+    got = {(round(r.anchor_lat * 1000), round(r.anchor_lon * 1000)): r.points
+           for r in res if r.cluster_id is not None}
+    assert got == want_points
+    assert [r.points for r in res if r.cluster_id is None] == ([noise] if noise else [])
+    ids = {r.cluster_id: (round(r.anchor_lat * 1000), round(r.anchor_lon * 1000)) for r in res if r.cluster_id is not None}
+    assert [ids[i] for i in sorted(ids)] == anchors

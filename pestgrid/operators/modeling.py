@@ -5,17 +5,14 @@ and numeric record fields plus target encodings of the property, area code and
 map cell learned from the training rows only. Training rows get leave-one-out
 encodings so a row never sees its own label.
 
-The forecast fits, per borough, a least-squares trend with month-of-year
-effects to the monthly series. Each series has one row per month, so a
-borough's fit is a small pandas task however many rows the borough has.
+The forecast scales each borough's recent monthly level by month-of-year
+factors pooled over all boroughs, with plain aggregates and joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -125,41 +122,50 @@ FORECAST_SCHEMA = ("borough string, year int, month int, "
                    "inspections_forecast double, rat_signs_forecast double")
 
 
-def monthly_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
+def monthly_forecast(monthly: DataFrame, horizon: int = 12,
+                     through: tuple[int, int] | None = None, season_years: int = 5) -> DataFrame:
     """Forecast ``inspections`` and ``rat_signs`` per borough for ``horizon`` months
-    after the last month present. ``monthly`` has one row per borough and month:
-    ``borough, year, month, inspections, rat_signs``."""
-    m = monthly.withColumn("m", F.col("year") * 12 + F.col("month") - 1)
-    last = m.agg(F.max("m").alias("last")).first()["last"]
-    if last is None:
-        return monthly.sparkSession.createDataFrame([], FORECAST_SCHEMA)
-    start = int(last) + 1
-
-    # Self-contained (numpy and pandas only), so executors need not import this package.
-    def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        """One borough: least squares on a linear trend and month-of-year effects;
-        series shorter than two years fall back to their mean."""
-        pdf = pdf.sort_values("m")
-        t = pdf["m"].to_numpy(dtype=float)
-        future = np.arange(start, start + horizon, dtype=float)
-
-        def design(x):
-            cols = [np.ones_like(x), x - start]
-            cols += [(np.mod(x, 12) == mo).astype(float) for mo in range(1, 12)]
-            return np.column_stack(cols)
-
-        out = {}
-        for col in ("inspections", "rat_signs"):
-            y = pdf[col].to_numpy(dtype=float)
-            if len(y) >= 24:
-                beta, *_ = np.linalg.lstsq(design(t), y, rcond=None)
-                pred = design(future) @ beta
-            else:
-                pred = np.full(horizon, y.mean() if len(y) else 0.0)
-            out[col] = np.clip(pred, 0.0, None)
-        return pd.DataFrame({
-            "borough": pdf["borough"].iloc[0],
-            "year": (future // 12).astype(int), "month": (np.mod(future, 12) + 1).astype(int),
-            "inspections_forecast": out["inspections"], "rat_signs_forecast": out["rat_signs"]})
-
-    return m.groupBy("borough").applyInPandas(fit_series, FORECAST_SCHEMA)
+    after the last month present, or after ``through`` = (year, month) using
+    only months up to it (for back-testing).
+
+    Forecast = the borough's mean monthly count over the last twelve months
+    (months without rows count as zero) times a month-of-year factor pooled
+    over all boroughs in the last ``season_years`` years. Back-tests on held-out
+    years favour it over both a seasonal naive forecast and a per-borough
+    trend fit, whose extra parameters chase noise in sparse series.
+
+    ``monthly`` has one row per borough and month: ``borough, year, month,
+    inspections, rat_signs``. Every step aggregates grouped rows (boroughs,
+    12 months of the year); nothing is collected."""
+    m = monthly.withColumn("m", (F.col("year") * 12 + F.col("month") - 1).cast("long"))
+    if through is not None:
+        m = m.where(F.col("m") <= through[0] * 12 + through[1] - 1)
+    last = m.agg(F.max("m")).scalar()
+    window = m.where(F.col("m") > last - 12)
+    sums = window.groupBy("borough").agg(F.sum("inspections").alias("_si"), F.sum("rat_signs").alias("_sr"))
+    firsts = m.groupBy("borough").agg(F.min("m").alias("_first"))
+    months = last - F.greatest(F.col("_first"), last - 11) + 1
+    levels = firsts.join(sums, "borough", "left").select(
+        "borough",
+        (F.coalesce("_si", F.lit(0)) / months).alias("_li"),
+        (F.coalesce("_sr", F.lit(0)) / months).alias("_lr"))
+    recent = m.where(F.col("m") > last - 12 * season_years)
+    by_moy = recent.groupBy((F.col("m") % 12).alias("moy")).agg(
+        F.sum("inspections").alias("_ti"), F.sum("rat_signs").alias("_tr"))
+    totals = recent.agg(F.sum("inspections"), F.sum("rat_signs"))
+    mean_i = totals.select((F.col("sum(inspections)") / 12).alias("x")).scalar()
+    mean_r = totals.select((F.col("sum(rat_signs)") / 12).alias("x")).scalar()
+    factors = by_moy.select(
+        "moy",
+        F.coalesce(F.try_divide(F.col("_ti"), mean_i), F.lit(1.0)).alias("_fi"),
+        F.coalesce(F.try_divide(F.col("_tr"), mean_r), F.lit(1.0)).alias("_fr"))
+    ahead = levels.select("borough", "_li", "_lr",
+                          F.explode(F.sequence(last + 1, last + horizon)).alias("fm"))
+    # The factor table has at most twelve rows.
+    out = ahead.join(F.broadcast(factors), F.col("fm") % 12 == F.col("moy"), "left")
+    return out.select(
+        "borough",
+        F.floor(F.col("fm") / 12).cast("int").alias("year"),
+        (F.col("fm") % 12 + 1).cast("int").alias("month"),
+        (F.col("_li") * F.coalesce("_fi", F.lit(0.0))).cast("double").alias("inspections_forecast"),
+        (F.col("_lr") * F.coalesce("_fr", F.lit(0.0))).cast("double").alias("rat_signs_forecast"))

@@ -47,10 +47,16 @@ def rat_activity_classifier(spark: SparkSession, data_dir: str, last_train_year:
     return M.score(model, tables, prior, test, ["job_id", "year"])
 
 
-def monthly_inspection_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
-    """Inspections and rat findings per borough for the twelve months after the
-    last month present (curated rows of 2009-2025 with a borough)."""
+def monthly_counts_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections and rat findings per borough and month (2009-2025, borough present)."""
     df = filter_year_range(curated_inspections(spark, data_dir), 2009, 2025).where(
         F.col("borough").isNotNull())
-    monthly = count_with_flag(df, ["borough", "year", "month"])
-    return M.monthly_forecast(monthly, horizon)
+    return count_with_flag(df, ["borough", "year", "month"])
+
+
+def monthly_inspection_forecast(spark: SparkSession, data_dir: str, horizon: int = 12,
+                                through: tuple[int, int] | None = None) -> DataFrame:
+    """Inspections and rat findings per borough for the twelve months after the
+    last month present (curated rows of 2009-2025 with a borough), or after
+    ``through`` = (year, month) when back-testing."""
+    return M.monthly_forecast(monthly_counts_by_borough(spark, data_dir), horizon, through)

@@ -166,3 +166,19 @@ def test_density_clusters_against_brute_force(spark, sf001):
     assert [r.points for r in res if r.cluster_id is None] == ([noise] if noise else [])
     ids = {r.cluster_id: (round(r.anchor_lat * 1000), round(r.anchor_lon * 1000)) for r in res if r.cluster_id is not None}
     assert [ids[i] for i in sorted(ids)] == anchors
+
+
+def test_forecast_beats_seasonal_naive_on_held_out_months(spark, sf001):
+    monthly = {(r.borough, r.year, r.month): r.inspections
+               for r in models.monthly_counts_by_borough(spark, sf001).collect()}
+    last = max(y * 12 + m - 1 for _, y, m in monthly)
+    model_err = naive_err = 0.0
+    for back in (12, 24):
+        cut = last - back
+        fc = models.monthly_inspection_forecast(spark, sf001, 12, (cut // 12, cut % 12 + 1)).collect()
+        assert len(fc) == 12 * len({r.borough for r in fc})
+        for r in fc:
+            actual = monthly.get((r.borough, r.year, r.month), 0)
+            model_err += abs(r.inspections_forecast - actual)
+            naive_err += abs(monthly.get((r.borough, r.year - 1, r.month), 0) - actual)
+    assert model_err < naive_err

@@ -94,3 +94,22 @@ def test_cli_runs_a_feed_stream(spark, sf001, scratch_dir):
     assert main(["stream-feed", "merge", "--input", table_path(sf001, "inspection_feed"),
                  "--output", out, "--checkpoint", ck]) == 0
     compare(J.merged_feed_report(spark, out), FD.FEED_UPSERT_MERGE_SQL, sf001)
+
+
+def test_cli_batch_commands(spark, sf0001, scratch_dir, capsys):
+    from pestgrid.__main__ import main
+    from pestgrid.sources.tables import table_path
+    cur, ext = os.path.join(scratch_dir, "curated"), os.path.join(scratch_dir, "extract")
+    assert main(["curate", "--input", table_path(sf0001, "inspections"), "--output", cur,
+                 "--source-format", "parquet"]) == 0
+    assert main(["export-bi", "--input", cur, "--output", ext]) == 0
+    assert scan_parquet(spark, ext).where("year < 2009 OR year > 2025 OR borough IS NULL").count() == 0
+    capsys.readouterr()
+    assert main(["verify", "--input", cur]) == 0
+    assert '"section": "rows"' in capsys.readouterr().out
+    lines = table_path(sf0001, "raw_export_lines")
+    geo, bad = os.path.join(scratch_dir, "geo"), os.path.join(scratch_dir, "bad")
+    assert main(["geo-clean", "--input", lines, "--output", geo, "--as-of", "2025"]) == 0
+    assert main(["quarantine", "--input", lines, "--output", bad]) == 0
+    assert spark.read.option("header", "true").csv(geo).count() > 0
+    assert set(r.reason for r in spark.read.parquet(bad).collect()) <= {"header", "short", "long", "bad_number"}

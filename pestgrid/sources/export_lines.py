@@ -62,8 +62,9 @@ def header_lines(lines: DataFrame) -> DataFrame:
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
-    """Every line but line 1 of its file; a repeated header mid-file is a record."""
-    return lines.where(F.col("line_no") != 1)
+    """Every line but line 1 of its file; a repeated header mid-file is a record.
+    Lines without a number are all records."""
+    return lines.where(~F.col("line_no").eqNullSafe(1))
 
 
 def bind_positional() -> list[Column]:

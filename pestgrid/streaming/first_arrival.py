@@ -7,7 +7,7 @@ brings an even earlier record for a known key (possible when batches are not in
 arrival order) emits the old record with sign -1 and the new one with +1.
 Summing signed rows therefore gives counts over first arrivals, exact for any
 batching. State is per key in the state store (RocksDB-backed on a cluster), and
-the Python function sees one key's rows at a time.
+the Python function sees one key's rows at a time, batch by batch.
 """
 
 from __future__ import annotations
@@ -48,8 +48,17 @@ def first_arrival_changes(parsed: DataFrame, values: Sequence[str]) -> DataFrame
                 return None
             return v.item() if hasattr(v, "item") else v
 
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.sort_values(["arrived_us", "change_id"], kind="mergesort").iloc[0]
+        # A running minimum over the Arrow batches: a key with very many rows
+        # never has to fit in one pandas frame.
+        best = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            cand = pdf.sort_values(["arrived_us", "change_id"], kind="mergesort").iloc[0]
+            if best is None or (cand["arrived_us"], cand["change_id"]) < (best["arrived_us"], best["change_id"]):
+                best = cand
+        if best is None:
+            return
         new = tuple(plain(best[c]) for c in cols)
         old = state.get if state.exists else None
         if old is not None and (old[0], old[1]) <= (new[0], new[1]):

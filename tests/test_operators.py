@@ -176,3 +176,24 @@ def test_default_year_selection_on_empty_population(spark):
     df = spark.createDataFrame([(2011, "Bronx", "Passed", 3), (2010, "Bronx", "Passed", 4)],
                                "year int, borough string, result string, month int")
     assert [r.month for r in FA.filter_facets(df, FA.default_year(df)).collect()] == [4]
+
+
+def test_per_file_rule_counts_repeated_headers_with_or_without_line_numbers(spark):
+    from pestgrid.operators.file_batches import curate_files
+    from pestgrid.schema import CSV_NAMES
+
+    def rec(k, date):
+        f = [""] * 25
+        f[0], f[1], f[2], f[15], f[16] = "Initial", f"PT{k}", f"J{k}", "Bronx", date
+        return ",".join(f)
+
+    # Made-up export file: header, four date-only records, one 12-hour record and a
+    # repeated header: 5 of 6 records fail the 12-hour layout, so date-only applies.
+    header = ",".join(CSV_NAMES)
+    body = [rec(k, "03/0%d/2020" % (k + 1)) for k in range(4)] + [rec(9, "03/09/2020 01:00:00 PM"), header]
+    rows = [("f.csv", i + 1, line) for i, line in enumerate([header] + body)]
+    numbered = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    a = {r.job_id for r in curate_files(numbered).collect()}
+    b = {r.job_id for r in curate_files(numbered.withColumn("line_no", F.lit(None).cast("int")),
+                                        numbered=False).collect()}
+    assert a == b == {"J0", "J1", "J2", "J3"}

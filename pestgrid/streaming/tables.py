@@ -22,18 +22,35 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _complete_children(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers ``N`` of the ``{prefix}N`` folders of ``root`` that hold a finished write."""
+def _children(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers ``N`` of the ``{prefix}N`` folders of ``root`` (one listing call)."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix):
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(prefix):]))
-    return sorted(out)
+    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(p)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def _finished(spark: SparkSession, root: str, prefix: str, n: int) -> bool:
+    """Whether the write into ``root/{prefix}{n}`` completed (its ``_SUCCESS`` marker)."""
+    p, fs = _fs(spark, f"{root}/{prefix}{n}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def _complete_children(spark: SparkSession, root: str, prefix: str, keep=None) -> list[int]:
+    """Numbers of the finished ``{prefix}N`` folders of ``root`` that ``keep`` accepts;
+    only those are checked for completion."""
+    return [n for n in _children(spark, root, prefix)
+            if (keep is None or keep(n)) and _finished(spark, root, prefix, n)]
+
+
+def _newest_finished(spark: SparkSession, root: str, prefix: str, below: int | None = None) -> int | None:
+    """The largest finished ``{prefix}N`` (below ``below`` when given), checking
+    completion from the newest down."""
+    for n in reversed(_children(spark, root, prefix)):
+        if (below is None or n < below) and _finished(spark, root, prefix, n):
+            return n
+    return None
 
 
 class BatchLog:
@@ -67,11 +84,9 @@ class BatchLog:
         """Logged rows with their ``batch_id``: the newest snapshot (older than
         ``snapshot_before`` when given) and the finished batches after it, up to
         ``upto`` when given. Snapshot rows carry the snapshot's batch id."""
-        snaps = [v for v in _complete_children(self.spark, self.snap_root, "upto=")
-                 if snapshot_before is None or v < snapshot_before]
-        base = snaps[-1] if snaps else None
-        done = [b for b in _complete_children(self.spark, self.root, "batch_id=")
-                if (base is None or b > base) and (upto is None or b <= upto)]
+        base = _newest_finished(self.spark, self.snap_root, "upto=", snapshot_before)
+        done = _complete_children(self.spark, self.root, "batch_id=",
+                                  lambda b: (base is None or b > base) and (upto is None or b <= upto))
         parts = []
         if done:
             parts.append(self.spark.read.schema(self._full_schema()).option("basePath", self.root)
@@ -109,8 +124,7 @@ class VersionedTable:
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     def _version_before(self, batch_id: int) -> int | None:
-        older = [v for v in _complete_children(self.spark, self.root, "v=") if v < batch_id]
-        return older[-1] if older else None
+        return _newest_finished(self.spark, self.root, "v=", batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest complete version (older than ``before`` when given)."""

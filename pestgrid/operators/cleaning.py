@@ -1,9 +1,11 @@
 """Cleaning operators: parse times by the whole-input format rule, deduplicate, filter.
 
-Every operator is a pure, lazy ``DataFrame -> DataFrame`` transform. The
-whole-input date-layout rule is a scalar subquery (:func:`date_only_rule`),
-evaluated once when the plan runs; :func:`choose_date_format` applies the same
-rule eagerly for jobs that report which layout they used.
+Every operator is a pure ``DataFrame -> DataFrame`` transform except
+:func:`choose_date_format`, which runs one aggregate over the input to pick the
+date layout before the rest of the plan is fixed. Fixing the layout as a literal
+keeps curated plans identical wherever they are reused, so Spark shares their
+scans and shuffles. :func:`date_only_rule` states the same rule as a scalar
+subquery for single-use plans that must stay lazy.
 """
 
 from __future__ import annotations
@@ -196,16 +198,17 @@ def curate_frame(
     tie_break: Sequence[Column] = (),
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Raw export records to curated rows (lazy).
+    """Raw export records to curated rows.
 
-    Parse both times with one layout for the whole input (the rule of
-    :func:`date_only_rule` unless ``fmt`` is given), drop rows with no
-    inspection time, keep the lowest ``job_id`` per (ticket, inspection time)
-    and add year and month. ``tie_break`` orders rows that share a ``job_id``;
-    ``keep`` names extra columns carried to the output.
+    Parse both times with one layout for the whole input (picked by
+    :func:`choose_date_format`, one aggregate, unless ``fmt`` is given), drop
+    rows with no inspection time, keep the lowest ``job_id`` per (ticket,
+    inspection time) and add year and month. ``tie_break`` orders rows that
+    share a ``job_id``; ``keep`` names extra columns carried to the output.
     """
-    timed = parse_times_by_rule(raw) if fmt is None else parse_times(raw, fmt)
-    parsed = timed.where(F.col("inspection_ts").isNotNull())
+    if fmt is None:
+        fmt = choose_date_format(raw)
+    parsed = parse_times(raw, fmt).where(F.col("inspection_ts").isNotNull())
     order = [F.col("job_id").asc_nulls_last(), *tie_break]
     survivors = dedup_by_key(parsed, DEDUP_KEY, order)
     return add_calendar_parts(survivors).select(*CURATED_NAMES, *keep)

@@ -59,4 +59,7 @@ def monthly_inspection_forecast(spark: SparkSession, data_dir: str, horizon: int
     """Inspections and rat findings per borough for the twelve months after the
     last month present (curated rows of 2009-2025 with a borough), or after
     ``through`` = (year, month) when back-testing."""
-    return M.monthly_forecast(monthly_counts_by_borough(spark, data_dir), horizon, through)
+    # The monthly series (boroughs x months, small) is checkpointed once, so the
+    # forecast's aggregates and subqueries read it instead of re-curating.
+    monthly = monthly_counts_by_borough(spark, data_dir).checkpoint()
+    return M.monthly_forecast(monthly, horizon, through)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pestgrid.functions.timeparse import parse_timestamp_12h
 from pestgrid.operators import profiling as P
-from pestgrid.operators.cleaning import parse_times_by_rule
+from pestgrid.operators.cleaning import choose_date_format, parse_times, parse_times_by_rule
 from pestgrid.plans.curated_sql import parsed_cte, ts12
 from pestgrid.schema import DEDUP_KEY, NUMERIC_COLUMNS, RAW_NAMES, TICKET
 from pestgrid.sources.tables import read_table
@@ -120,7 +120,8 @@ SELECT table_name, rows, unparsed, CASE WHEN rows > 0 THEN unparsed::DOUBLE / ro
 
 def preview_parsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five records with the smallest job_id, date text beside the parsed time."""
-    parsed = parse_times_by_rule(_raw(spark, data_dir))
+    raw = _raw(spark, data_dir)
+    parsed = parse_times(raw, choose_date_format(raw))
     return P.preview_rows(parsed, ["job_id", "inspection_date", "inspection_ts"], 5)
 
 
@@ -131,7 +132,8 @@ SELECT job_id, inspection_date, inspection_ts FROM parsed ORDER BY job_id LIMIT
 def dedup_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (ticket, parsed inspection time), unparsed times included: the
     surviving (smallest) job_id and the group size."""
-    parsed = parse_times_by_rule(_raw(spark, data_dir))
+    raw = _raw(spark, data_dir)
+    parsed = parse_times(raw, choose_date_format(raw))
     return parsed.groupBy(*DEDUP_KEY).agg(
         F.min("job_id").alias("job_id"), F.count(F.lit(1)).alias("rows"))
 
@@ -147,7 +149,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Three aggregates over the raw rows: plain counts, and the distinct full rows
     and distinct keys of parsed rows as scalar subqueries."""
     raw = _raw(spark, data_dir)
-    parsed = parse_times_by_rule(raw)
+    parsed = parse_times(raw, choose_date_format(raw))
     totals = parsed.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("inspection_ts").isNotNull()).alias("parsed_rows"),

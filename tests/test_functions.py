@@ -113,3 +113,35 @@ def test_compare_header():
     assert [r for r in rows if r[3] == "extra"] == [(25, None, "EXTRA_FIELD", "extra")]
     assert {r[1]: r[3] for r in rows}["NTA"] == "missing"
     assert {r[1]: r[3] for r in rows}["BOROUGH"] == "ok"
+
+
+def test_parsers_agree_with_plain_python_on_random_near_misses(spark):
+    import random
+
+    import brute
+
+    # Made-up date texts: mostly valid, with widths, ranges, markers and spacing perturbed.
+    rng = random.Random(7)
+
+    def piece(lo, hi, width):
+        v = rng.randint(lo, hi)
+        return str(v).zfill(width) if rng.random() < 0.9 else str(v)
+
+    texts = []
+    for _ in range(3000):
+        mo, d, y = piece(0, 13, 2), piece(0, 31, 2), piece(1999, 2031, 4)
+        h, mi, s = piece(0, 13, 2), piece(0, 60, 2), piece(0, 60, 2)
+        ap = rng.choice(["AM", "PM", "am", "pM", "XM", ""])
+        sep = rng.choice(["/", "/", "/", "-"])
+        t = f"{mo}{sep}{d}{sep}{y}"
+        if rng.random() < 0.7:
+            t += f" {h}:{mi}:{s} {ap}".rstrip()
+        if rng.random() < 0.05:
+            t = " " + t
+        texts.append(t)
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select("s", parse_timestamp_12h("s").alias("a"), parse_timestamp_date_only("s").alias("b")).collect()
+    for r in got:
+        assert r.a == brute.ts12(r.s), r.s
+        assert r.b == brute.tsd(r.s), r.s
+    assert sum(r.a is not None for r in got) > 300 and sum(r.b is not None for r in got) > 100

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
@@ -145,3 +146,18 @@ def test_parsers_agree_with_plain_python_on_random_near_misses(spark):
         assert r.a == brute.ts12(r.s), r.s
         assert r.b == brute.tsd(r.s), r.s
     assert sum(r.a is not None for r in got) > 300 and sum(r.b is not None for r in got) > 100
+
+
+def test_round_coordinate_on_random_ties_and_values(spark):
+    import random
+
+    import numpy as np
+
+    rng = random.Random(11)
+    xs = [(rng.randint(-180000, 180000) + 0.5) / 1000 for _ in range(1500)]      # half-way cases
+    xs += [rng.uniform(-180, 180) for _ in range(1500)] + [-0.0004, -0.0, 0.0005, -0.0005]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [r[0] for r in df.select(round_coordinate("x")).collect()]
+    want = [float(np.rint(x * 1000) / 1000) + 0.0 for x in xs]
+    assert got == want
+    assert not any(g == 0 and math.copysign(1.0, g) < 0 for g in got)

@@ -92,7 +92,8 @@ def register_external_table(
     ddl = f"CREATE TABLE {name} ({cols}) USING parquet"
     if partition_by:
         ddl += f" PARTITIONED BY ({parts})"
-    spark.sql(ddl + f" LOCATION '{path}'")
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(ddl + f" LOCATION '{quoted}'")
     if partition_by:
         spark.catalog.recoverPartitions(name)
     return name

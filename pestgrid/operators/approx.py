@@ -21,11 +21,35 @@ def approx_distinct(col: str, lg_config_k: int = 14) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k))
 
 
+# Groups whose estimate is below this get an exact count (the estimate's error
+# there is far below the margin to 100).
+EXACT_BELOW = 150
+# Largest number of small-group keys sent to every task as a broadcast.
+BROADCAST_KEYS = 100_000
+
+
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, name: str = "distinct",
-                       lg_config_k: int = 14) -> DataFrame:
-    """Rows (exact) and estimated distinct non-null values of ``col`` per key."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                 approx_distinct(col, lg_config_k).alias(name))
+                       lg_config_k: int = 14, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Rows (exact) and distinct non-null values of ``col`` per key: a sketch
+    estimate, replaced by the exact count where the estimate is below
+    ``exact_below``.
+
+    Only rows of those small groups are counted exactly. They are picked with a
+    broadcast of the small groups' keys when there are at most
+    ``BROADCAST_KEYS`` of them (checked first), else with a shuffled semi-join."""
+    est = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
+                                approx_distinct(col, lg_config_k).alias("_est")).persist()
+    renamed = [f"_key{i}" for i in range(len(keys))]
+    small = est.where(F.col("_est") < exact_below).select(
+        *[F.col(k).alias(r) for k, r in zip(keys, renamed)])
+    n_small = small.count()
+    side = F.broadcast(small) if n_small <= BROADCAST_KEYS else small
+    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
+    exact = (df.join(side, cond, "left_semi").groupBy(*keys)
+             .agg(F.count_distinct(F.col(col)).alias("_exact"))
+             .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], "_exact"))
+    joined = est.join(exact, [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)], "left")
+    return joined.select(*keys, "rows", F.coalesce("_exact", "_est").alias(name))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str, probs: Sequence[float],

@@ -197,3 +197,12 @@ def test_per_file_rule_counts_repeated_headers_with_or_without_line_numbers(spar
     b = {r.job_id for r in curate_files(numbered.withColumn("line_no", F.lit(None).cast("int")),
                                         numbered=False).collect()}
     assert a == b == {"J0", "J1", "J2", "J3"}
+
+
+def test_distinct_estimates_are_exact_for_small_groups_only(spark):
+    rows = [("A", i % 5000) for i in range(20000)] + [("B", i % 7) for i in range(300)] + [(None, 1), (None, 2),
+                                                                                          (None, None)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    out = {r.g: (r.rows, r.d) for r in AP.approx_distinct_by(df, ["g"], "v", "d").collect()}
+    assert out["B"] == (300, 7) and out[None] == (3, 2)
+    assert out["A"][0] == 20000 and abs(out["A"][1] - 5000) <= 0.05 * 5000

@@ -113,3 +113,20 @@ def test_cli_batch_commands(spark, sf0001, scratch_dir, capsys):
     assert main(["quarantine", "--input", lines, "--output", bad]) == 0
     assert spark.read.option("header", "true").csv(geo).count() > 0
     assert set(r.reason for r in spark.read.parquet(bad).collect()) <= {"header", "short", "long", "bad_number"}
+
+
+def test_report_scans_read_only_their_columns(spark, sf001):
+    import re
+
+    from pestgrid.plans import maps, reports
+    cases = {
+        maps.heat_points: {"job_ticket_or_work_order_id", "job_id", "inspection_date", "latitude", "longitude"},
+        reports.result_counts: {"job_ticket_or_work_order_id", "job_id", "inspection_date", "result"},
+        reports.nta_hotspots: {"job_ticket_or_work_order_id", "job_id", "inspection_date", "result", "nta"},
+    }
+    for fn, expected in cases.items():
+        plan = _plan(fn(spark, sf001))
+        for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
+            cols = {c.split(":")[0] for c in schema.split(",")}
+            assert cols <= expected | {"approved_date"}, (fn.__name__, cols)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

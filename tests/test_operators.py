@@ -206,3 +206,22 @@ def test_distinct_estimates_are_exact_for_small_groups_only(spark):
     out = {r.g: (r.rows, r.d) for r in AP.approx_distinct_by(df, ["g"], "v", "d").collect()}
     assert out["B"] == (300, 7) and out[None] == (3, 2)
     assert out["A"][0] == 20000 and abs(out["A"][1] - 5000) <= 0.05 * 5000
+
+
+def test_geo_valid_filter_compares_text_coordinates_as_numbers(spark):
+    from pestgrid.operators.cleaning import filter_geo_valid
+    cols = "INSPECTION_DATE string, BOROUGH string, RESULT string, LATITUDE string, LONGITUDE string"
+    rows = [
+        ("d", "Bronx", "Passed", "40.7", "-73.9"),    # kept
+        ("d", "Bronx", "Passed", "0.5", "-73.9"),     # small but not zero: kept
+        ("d", "Bronx", "Passed", "0", "-73.9"),       # zero latitude
+        ("d", "Bronx", "Passed", "0.0", "-73.9"),     # zero written with a decimal
+        ("d", "Bronx", "Passed", "N/A", "-73.9"),     # junk counts as missing
+        ("d", "Bronx", "Passed", "NaN", "-73.9"),     # NaN is a number other than zero: kept
+        (None, "Bronx", "Passed", "40.7", "-73.9"),   # no date text
+        ("d", None, "Passed", "40.7", "-73.9"),       # no borough
+        ("d", "Bronx", None, "40.7", "-73.9"),        # no result
+        ("d", "Bronx", "Passed", "40.7", None),       # no longitude
+    ]
+    got = [r.LATITUDE for r in filter_geo_valid(spark.createDataFrame(rows, cols)).collect()]
+    assert got == ["40.7", "0.5", "NaN"]

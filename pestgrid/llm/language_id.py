@@ -9,6 +9,7 @@ and a filtering job drops the text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,14 +19,22 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 #: Passages per language and their length in characters: the bound on what training collects.
-PASSAGES = 400
+PASSAGES = 1000
 PASSAGE_CHARS = 300
 #: Bytes compressed at a time. Long inputs would teach the compressor their own language.
 BLOCK_BYTES = 2048
 #: Bytes that the runner-up must need on top for odds of e to 1.
 BYTES_PER_NAT = 2.0
 #: Texts whose winner is less likely than this are rejected.
-LEAST_SCORE = 0.6
+LEAST_SCORE = 0.5
+LEVEL = 6
+
+#: A word said many times in a row compresses to nothing in any language: it counts once.
+REPEATS = re.compile(r"(\S+\s)\1+")
+
+
+def _plain(text: str) -> str:
+    return REPEATS.sub(r"\1", text.lower())
 
 
 def train(labelled: DataFrame) -> dict[str, bytes]:
@@ -46,9 +55,9 @@ def train(labelled: DataFrame) -> dict[str, bytes]:
             .distinct().collect())
     passages: dict[str, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r["h"], r["passage"])):
-        passages.setdefault(r["lang"], []).append(r["passage"].lower())
-    # zstandard needs eight bytes of content at least
-    return {lang: " ".join(own).encode().ljust(8) for lang, own in sorted(passages.items())}
+        passages.setdefault(r["lang"], []).append(_plain(r["passage"]))
+    # The most common language comes first and so wins ties. zstandard needs eight bytes of content.
+    return {lang: " ".join(passages[lang]).encode().ljust(8) for lang in sorted(passages, key=lambda x: (-sizes[x], x))}
 
 
 def _sizes(texts: pd.Series, dictionaries: dict[str, bytes]) -> pd.DataFrame:
@@ -56,11 +65,11 @@ def _sizes(texts: pd.Series, dictionaries: dict[str, bytes]) -> pd.DataFrame:
     coders = {}
     for lang, content in dictionaries.items():
         held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        held.precompute_compress(level=3)
-        coders[lang] = zstandard.ZstdCompressor(dict_data=held, write_content_size=False, write_dict_id=False)
+        held.precompute_compress(level=LEVEL)
+        coders[lang] = zstandard.ZstdCompressor(level=LEVEL, dict_data=held, write_content_size=False, write_dict_id=False)
     rows = []
     for text in texts:
-        data = memoryview(text.lower().encode("utf-8", "replace"))
+        data = memoryview(_plain(text).encode("utf-8", "replace"))
         blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
         rows.append([sum(len(coder.compress(b)) for b in blocks) for coder in coders.values()])
     return pd.DataFrame(rows, columns=list(coders), index=texts.index, dtype="float64")
@@ -91,7 +100,7 @@ def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:
     """``struct<lang, score>`` of a text: the best language and how clearly it wins (0 to 1).
 
     Null and letterless texts, and all texts if there is no dictionary, are ``und``
-    with score 0. Equal sizes go to the language first in alphabetical order."""
+    with score 0. Equal sizes go to the language with most training texts."""
     if not dictionaries:
         return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     # Letterless texts become null before they reach Python.

@@ -31,9 +31,9 @@ LANES = "4294967297"  # 2^32 + 1: the lowest bit of either half of a long
 
 def terms(text: Column) -> Column:
     """A long per pair of neighbouring words (the last word has a pair of its own): its hash and, in the last 4 bits, its weight."""
-    words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
-    return F.transform(words, lambda w, i: F.shiftleft(F.xxhash64(w, F.get(words, i + 1)), 4)
-                       .bitwiseOR(F.least(F.length(w), F.lit(15)).cast("long")))
+    words = F.split(text, r"\s+")
+    return F.zip_with(words, F.slice(words, 2, 1_000_000_000), lambda w, after: F.shiftleft(F.xxhash64(w, after), 4)
+                      .bitwiseOR(F.least(F.length(w), F.lit(15)).cast("long")))
 
 
 def _votes() -> list[Column]:

@@ -65,13 +65,12 @@ def ranges(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
 
 @dataclass
 class Words:
-    """Words of consecutive rows: ``hash``, byte range in ``data``, and per row the range of its words."""
+    """Words of consecutive rows: ``hash``, byte ranges, and per row the range of its words."""
 
     hash: np.ndarray
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray  # of row i: first[i]; its words end at first[i + 1]
-    data: np.ndarray
     row: int  # place of the first row in the batch
 
     @property
@@ -121,4 +120,4 @@ def _words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, fold:
     begins[split_at] = ends[split_at] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
     values = _BYTE_VALUES[_FOLDED[data] if fold else data]
-    return Words(ranges(values, start, end), start, end, np.searchsorted(start, offsets), data, row)
+    return Words(ranges(values, start, end), start, end, np.searchsorted(start, offsets), row)

@@ -32,14 +32,13 @@ BANDS, BAND_SIZE = 32, 4
 COMPONENTS = BANDS * BAND_SIZE
 
 
-def bags(words: hashing.Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per row: its place, the sorted hashes of its shingles and their counts.
+def bags(words: hashing.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of a slice of texts: row, hash (sorted within the row) and count.
 
     A text of fewer words than a shingle is one shingle; one without words has none."""
     at, shingle = words.windows(SHINGLE_WORDS)
     row = words.rows()[at]
-    counts = words.counts
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
+    short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE_WORDS))
     row = np.concatenate([row, short])
     shingle = np.concatenate([shingle, hashing.ranges(words.hash, words.first[short], words.first[short + 1])])
     order = np.lexsort((shingle, row))
@@ -47,11 +46,7 @@ def bags(words: hashing.Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     new = np.ones(len(row), dtype=bool)
     new[1:] = (row[1:] != row[:-1]) | (shingle[1:] != shingle[:-1])
     first = np.flatnonzero(new)
-    n = np.diff(np.append(first, len(row)))
-    border = np.searchsorted(row[first], np.arange(len(counts) + 1))
-    for i in range(len(counts)):
-        own = slice(border[i], border[i + 1])
-        yield words.row + i, shingle[first[own]], n[own]
+    return row[first], shingle[first], np.diff(np.append(first, len(row)))
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -59,8 +54,10 @@ def _uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 1) / 2.0**53
 
 
-def signature(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The BagMinHash signature of a non-empty bag: per component a hash of its earliest event."""
+def signatures(row: np.ndarray, shingles: np.ndarray, counts: np.ndarray, rows: int) -> np.ndarray:
+    """BagMinHash signatures of many bags at once: rows x components, each a hash of the earliest event.
+
+    Rows without shingles have zeros."""
     # Level 0 holds weights up to 1; level j those from 2^(j-1) to 2^j, at that many events per unit of time.
     levels = np.ceil(np.log2(counts)).astype(np.int64) + 1
     item = np.repeat(np.arange(len(shingles)), levels)
@@ -68,53 +65,53 @@ def signature(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     low = np.where(level > 0, 2.0 ** (level - 1), 0.0)
     rate = np.where(level > 0, low, 1.0)
     state = hashing.mixed(shingles[item] + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    weight = counts[item]
+    weight, home = counts[item], row[item]
     time = -np.log(_uniform(state)) / rate
-    earliest = np.full(COMPONENTS, np.inf)
-    event = np.zeros(COMPONENTS, dtype=np.uint64)
-    # Almost surely every component has an event by this time; if not, it is doubled.
-    limit = COMPONENTS * (np.log(COMPONENTS) + 3) / counts.sum()
+    earliest = np.full(rows * COMPONENTS, np.inf)
+    event = np.zeros(rows * COMPONENTS, dtype=np.uint64)
+    # By this time almost every component has an event; rows where one has not go on for longer.
+    total = np.bincount(row, weights=counts, minlength=rows)
+    limit = COMPONENTS * (np.log(COMPONENTS) + 1) / np.maximum(total, 1)
+    now = np.flatnonzero(time <= limit[home])
     while True:
-        now = np.flatnonzero(time <= limit)
         while len(now):
             drawn = hashing.mixed(state[now] ^ np.uint64(0xD1B54A32D192ED03))
-            place = low[now] + rate[now] * _uniform(hashing.mixed(drawn + np.uint64(1)))
-            counts_here = place <= weight[now]
-            component = (drawn % np.uint64(COMPONENTS)).astype(np.int64)[counts_here]
-            at, who = time[now][counts_here], drawn[counts_here]
-            order = np.argsort(-at, kind="stable")  # the earliest is written last
-            component, at, who = component[order], at[order], who[order]
-            best, own = np.full(COMPONENTS, np.inf), np.zeros(COMPONENTS, dtype=np.uint64)
-            best[component], own[component] = at, who
-            event = np.where(best < earliest, own, event)
-            earliest = np.minimum(best, earliest)
+            inside = low[now] + rate[now] * _uniform(hashing.mixed(drawn + np.uint64(1))) <= weight[now]
+            component = home[now] * COMPONENTS + (drawn % np.uint64(COMPONENTS)).astype(np.int64)
+            better = np.flatnonzero(inside & (time[now] < earliest[component]))
+            better = better[np.argsort(-time[now[better]], kind="stable")]  # the earliest is written last
+            earliest[component[better]], event[component[better]] = time[now[better]], drawn[better]
             state[now] = hashing.mixed(state[now] + np.uint64(0x9E3779B97F4A7C15))
             time[now] -= np.log(_uniform(state[now])) / rate[now]
-            now = now[time[now] <= limit]
-        if np.isfinite(earliest).all():
-            return event
-        limit *= 2
+            now = now[time[now] <= limit[home[now]]]
+        open_rows = (total > 0) & np.isinf(earliest.reshape(rows, COMPONENTS)).any(axis=1)
+        if not open_rows.any():
+            return event.reshape(rows, COMPONENTS)
+        limit[open_rows] *= 2
+        now = np.flatnonzero(open_rows[home])
+        now = now[time[now] <= limit[home[now]]]
 
 
-def bag_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``bags`` of a text column, in order."""
+def bag_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shingles and counts of every text of a column, in order."""
     for words in hashing.split(texts):
-        yield from bags(words)
+        row, shingle, n = bags(words)
+        border = np.searchsorted(row, np.arange(len(words.counts) + 1))
+        for first, end in zip(border[:-1], border[1:], strict=True):
+            yield shingle[first:end], n[first:end]
 
 
 def banded(texts: DataFrame) -> DataFrame:
     """``text_id`` and the hashes of the signature's ``bands``, for the texts that have words."""
-    first = np.arange(0, COMPONENTS, BAND_SIZE)
-
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            worded, bands = [], []
-            for i, shingles, counts in bag_of(batch.column(1)):
-                if len(shingles):
-                    worded.append(i)
-                    bands.append(hashing.ranges(signature(shingles, counts), first, first + BAND_SIZE).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(worded, pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
-                                             ["text_id", "bands"])
+            for words in hashing.split(batch.column(1)):
+                worded = np.flatnonzero(words.counts)
+                signed = signatures(*bags(words), len(words.counts))[worded].ravel()
+                start = np.arange(0, len(signed), BAND_SIZE)
+                bands = hashing.ranges(signed, start, start + BAND_SIZE).view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32)), pa.array(bands))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(words.row + worded)), lists], ["text_id", "bands"])
 
     return texts.select("text_id", "text").mapInArrow(sign, "text_id binary, bands array<long>").dropDuplicates(["text_id"])
 
@@ -125,7 +122,7 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for (_, s_a, n_a), (_, s_b, n_b) in zip(bag_of(batch.column(2)), bag_of(batch.column(3)), strict=True):
+            for (s_a, n_a), (s_b, n_b) in zip(bag_of(batch.column(2)), bag_of(batch.column(3)), strict=True):
                 _, at_a, at_b = np.intersect1d(s_a, s_b, assume_unique=True, return_indices=True)
                 both = np.minimum(n_a[at_a], n_b[at_b]).sum()
                 keep.append(both >= SIMILAR * (n_a.sum() + n_b.sum() - both) - 1e-9)
@@ -159,8 +156,8 @@ def text_classes(texts: DataFrame) -> DataFrame:
     """Classes among texts (``text_id``, a binary digest, and ``text``): ``text_id`` and
     ``class``, for those that have a near duplicate of another wording.
 
-    In each round a band's members are compared with its lowest text. Those that are like
-    it are done with in this band, the others go on among themselves."""
+    A band's members are compared with its lowest text. Those unlike it are compared once
+    more among themselves, in an order, so the work grows with the members, not their pairs."""
     members = banded(texts).select("text_id", F.posexplode("bands").alias("band", "value")).checkpoint()
     # Most bands hold one text and end here.
     shared = members.groupBy("band", "value").agg(F.min("text_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -170,21 +167,16 @@ def text_classes(texts: DataFrame) -> DataFrame:
     (texts.join(open_bands.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"])
      .write.parquet(path))
     candidates = texts.sparkSession.read.schema("text_id binary, text string").parquet(path)
-    links, tried = None, None
-    while True:
-        pairs = open_bands.where("text_id != leader").select(F.col("leader").alias("a"), F.col("text_id").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        found = similar(pairs, candidates).checkpoint()
-        links = found if links is None else links.union(found)
-        tried = pairs if tried is None else tried.union(pairs)
-        linked = open_bands.join(links.select(F.col("a").alias("leader"), F.col("b").alias("text_id"), F.lit(True).alias("linked")), ["leader", "text_id"], "left")
-        rest = linked.where("linked is null and text_id != leader").select("band", "value", "text_id")
-        lead = rest.groupBy("band", "value").agg(F.min("text_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-        open_bands = rest.join(lead.drop("n"), ["band", "value"]).checkpoint()
-        if open_bands.isEmpty():
-            return _components(links)
+    pairs = (open_bands.where("text_id != leader").select(F.col("leader").alias("a"), F.col("text_id").alias("b")).distinct().checkpoint())
+    links = similar(pairs, candidates).checkpoint()
+    # Members unlike their leader: each is compared with the lowest of them and with the one before it.
+    linked = links.select(F.col("a").alias("leader"), F.col("b").alias("text_id"))
+    rest = open_bands.where("text_id != leader").join(linked, ["leader", "text_id"], "left_anti")
+    band = Window.partitionBy("band", "value").orderBy("text_id")
+    more = (rest.select(F.col("text_id").alias("b"), F.array(F.first("text_id").over(band), F.lag("text_id").over(band)).alias("others"))
+            .select("b", F.explode("others").alias("a"))
+            .where("a != b").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti").checkpoint())
+    return _components(links.union(similar(more, candidates)))
 
 
 def classify(documents: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from pestgrid.llm import hashing
 from pestgrid.llm import near_duplicates as nd
 
 
@@ -18,6 +19,12 @@ def similarity(a, b):
     return (a & b).total() / max(1, (a | b).total())
 
 
+def agreement(pair):
+    row, shingles, counts = nd.bags(next(hashing.split(pa.array(pair))))
+    one, other = nd.signatures(row, shingles, counts, 2)
+    return (one == other).mean()
+
+
 def test_signatures_estimate_weighted_jaccard():
     rng = random.Random(1)
     errors = []
@@ -25,12 +32,10 @@ def test_signatures_estimate_weighted_jaccard():
         words = [rng.choice("abcdefgh") for _ in range(300)]
         other = [w if rng.random() < 0.97 else "x" for w in words]
         pair = [" ".join(words), " ".join(other + other[:rng.randrange(80)])]
-        (_, s, n), (_, t, m) = nd.bag_of(pa.array(pair))
-        errors.append((nd.signature(s, n) == nd.signature(t, m)).mean() - similarity(*map(bag, pair)))
+        errors.append(agreement(pair) - similarity(*map(bag, pair)))
     assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.07
     many = [" ".join(["a b c d e"] * k) for k in (64, 100)]  # high counts of few shingles
-    (_, s, n), (_, t, m) = nd.bag_of(pa.array(many))
-    assert abs((nd.signature(s, n) == nd.signature(t, m)).mean() - similarity(*map(bag, many))) < 0.2
+    assert abs(agreement(many) - similarity(*map(bag, many))) < 0.2
 
 
 def test_classes_match_all_pairs(spark):

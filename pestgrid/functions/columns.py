@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 RAT_NEEDLE = "Rat"
 
 # Decimal or exponent text, as a whole string.
-_DECIMAL_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER_RE = r"^[+-]?[0-9]+$"
+_DECIMAL_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER_RE = r"^[+-]?[0-9]+\z"
 
 
 def _c(c: Column | str) -> Column:

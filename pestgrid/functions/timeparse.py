@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 FORMAT_12H = "12-hour"
 FORMAT_DATE_ONLY = "date-only"
 
-# Whole-string patterns of the two accepted layouts.
-_RE_12H = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])$"
-_RE_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+# Whole-string patterns of the two accepted layouts ("$" would also accept a final line break).
+_RE_12H = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])\z"
+_RE_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
 def _int_at(t: Column, pos: int, length: int = 2) -> Column:

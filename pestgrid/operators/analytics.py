@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pestgrid.functions.columns import RAT_NEEDLE, flag_contains
+from pestgrid.session import shared_dir
 
 
 def rat_flag(result_col: str = "result", needle: str = RAT_NEEDLE) -> Column:
@@ -211,6 +212,7 @@ def ordered_index(df: DataFrame, order: Sequence[Column], name: str = "idx") ->
     The rows are range-partitioned and sorted; each row's position is its
     partition's offset (a running total over per-partition counts, one row per
     partition, broadcast) plus its place inside the partition."""
+    shared_dir(df.sparkSession)
     # Checkpointed (reliably, to the shared checkpoint folder) so both uses below
     # see the same partitioning even if an executor is lost and work is redone.
     sorted_df = df.orderBy(*order).withColumns({

@@ -68,8 +68,8 @@ def kmeans_fixed_point(spark: SparkSession, pts: DataFrame, k: int, seed: int =
         moved = max(max(abs(a - c), abs(b - e)) for (a, b), (c, e) in zip(new, centers))
         centers = new
         if not missing and moved <= tol:
-            break
-    return centers
+            return centers
+    raise RuntimeError(f"centres still move after {max_rounds} rounds")
 
 
 def kmeans_clusters(spark: SparkSession, points: DataFrame, flag: Column, k: int = 20,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pestgrid.functions.columns import cell_index, round_coordinate
 from pestgrid.operators.analytics import rat_flag
+from pestgrid.session import shared_dir
 
 
 def heat_points(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -79,6 +80,7 @@ def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int
     the diameter. Each round is a few equi-joins over the cell set; it stops
     when no label changes. Lineage is cut with a reliable checkpoint every few
     rounds."""
+    shared_dir(spark)
     edges = _neighbour_edges(cells).persist()
     labels = cells.select("i", "j", F.struct("i", "j").alias("label"))
     cached = None
@@ -103,6 +105,8 @@ def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int
         labels = updated.select("i", "j", "label")
         if not changed:
             break
+    else:
+        raise RuntimeError(f"regions are not complete after {max_rounds} rounds")
     edges.unpersist()
     return labels
 

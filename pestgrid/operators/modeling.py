@@ -11,6 +11,7 @@ factors pooled over all boroughs, with plain aggregates and joins.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,6 +24,11 @@ from pyspark.sql import functions as F
 from pestgrid.functions.columns import cell_index
 from pestgrid.operators.profiling import normalize_text
 
+log = logging.getLogger(__name__)
+
+# The solver stops by itself once it has converged, usually long before this.
+MAX_ITERATIONS = 200
+
 # Prior weight of the overall rate in smoothed target encodings.
 PRIOR_WEIGHT = 20.0
 ENCODED_KEYS = ("bbl", "nta", "cell")
@@ -78,7 +84,7 @@ def classifier_pipeline() -> Pipeline:
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     feats = [f"{c}_v" for c in CATEGORICAL] + list(NUMERIC) + [f"{k}_te" for k in ENCODED_KEYS]
     asm = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=1e-3)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITERATIONS, regParam=1e-3)
     return Pipeline(stages=[idx, ohe, asm, lr])
 
 
@@ -89,6 +95,8 @@ def train_classifier(train: DataFrame) -> tuple[PipelineModel, dict[str, DataFra
     tables = {k: t.persist() for k, t in tables.items()}
     encoded = apply_encodings(feats, tables, prior, label="label").persist()
     model = classifier_pipeline().fit(encoded)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("the classifier did not converge in %d iterations", MAX_ITERATIONS)
     encoded.unpersist()
     feats.unpersist()
     return model, tables, prior

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pestgrid.operators.cleaning import as_read_back, choose_date_format, curate_frame
-from pestgrid.schema import CURATED_NAMES, RAW_NAMES, compare_header
+from pestgrid.schema import CURATED_NAMES, RAW_NAMES, RAW_SCHEMA, compare_header
 from pestgrid.session import fresh_dir
 from pestgrid.sources.files import scan_curated, sink_parquet_partitioned
 from pestgrid.sources.tables import read_table
@@ -64,7 +64,9 @@ def curate(
     """
     carried = ("file_name", "line_no")
     issues = check_columns(raw.select(*[c for c in raw.columns if c not in carried])) if check else []
-    raw = raw.select(*RAW_NAMES, *[c for c in raw.columns if c not in RAW_NAMES])
+    # A missing or renamed column has been warned about; its values are null.
+    raw = raw.select(*[F.col(f.name) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA],
+                     *[c for c in raw.columns if c not in RAW_NAMES])
     fmt = fmt or choose_date_format(raw)
     if fmt != "12-hour":
         log.warning("falling back to the date-only layout for the whole input")
@@ -77,7 +79,7 @@ def curate(
         F.collect_set("borough").alias("boroughs"),
         F.count_if(F.col("borough").isNull() | (F.col("borough") == "")).alias("null_boroughs"),
     )
-    sink_parquet_partitioned(stored, output)
+    sink_parquet_partitioned(stored, output, rebalance=False)
     try:
         m = obs.get
     except Exception:

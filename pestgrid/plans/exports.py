@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pestgrid.operators.cleaning import dedup_by_key, filter_not_null, filter_year_range
 from pestgrid.operators.profiling import null_counts as null_counts_op
@@ -42,10 +43,10 @@ def export_extract(spark: SparkSession, curated_path: str, output: str,
 
 
 def _bi_extract_path(spark: SparkSession, data_dir: str) -> str:
-    """Write the extract of the ``inspections`` table's curated rows (curated as
-    they read back, without writing the partitioned dataset first)."""
+    """Curate the ``inspections`` table into its partitioned dataset and write the extract of that."""
     out = fresh_dir(spark, "bi_extract")
-    sink_parquet_flat(extract_rows(curated_frame_of(read_table(spark, data_dir, "inspections"))), out)
+    curated, _ = write_curated(spark, data_dir)
+    export_extract(spark, curated, out)
     return out
 
 
@@ -75,7 +76,7 @@ def verify_dataset(spark: SparkSession, path: str) -> DataFrame:
 
     Stacked as ``section, position, name, value``. Row count and nulls come from
     one aggregate; partitions from one grouped scan of the partition columns."""
-    df = scan_parquet(spark, path)
+    df = scan_curated(spark, path)
     schema_rows = spark.createDataFrame(
         [("column", i + 1, f.name, sql_type_name(f.dataType)) for i, f in enumerate(df.schema.fields)],
         "section string, position int, name string, value string")
@@ -134,7 +135,8 @@ def merge_legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     older = curated_frame_of(read_table(spark, data_dir, "legacy_inspections"))
     out = fresh_dir(spark, "history")
     merge_history(spark, current, older, out)
-    return spark.read.parquet(out).select(*CURATED_NAMES, "source")
+    stored = StructType([*STORED_CURATED_SCHEMA.fields, StructField("source", StringType())])
+    return scan_parquet(spark, out, stored).select(*CURATED_NAMES, "source")
 
 
 MERGE_LEGACY_HISTORY_SQL = "WITH " + curated_cte("inspections", "cur") + ",\n" + curated_cte(

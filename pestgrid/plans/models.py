@@ -11,7 +11,7 @@ from pestgrid.operators.analytics import count_with_flag, rat_flag
 from pestgrid.operators.cleaning import filter_year_range
 from pestgrid.plans.curate import curated_inspections
 from pestgrid.plans.reports import usable_points
-from pestgrid.session import fresh_dir
+from pestgrid.session import fresh_dir, shared_dir
 
 
 def kmeans_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -61,5 +61,6 @@ def monthly_inspection_forecast(spark: SparkSession, data_dir: str, horizon: int
     ``through`` = (year, month) when back-testing."""
     # The monthly series (boroughs x months, small) is checkpointed once, so the
     # forecast's aggregates and subqueries read it instead of re-curating.
+    shared_dir(spark)
     monthly = monthly_counts_by_borough(spark, data_dir).checkpoint()
     return M.monthly_forecast(monthly, horizon, through)

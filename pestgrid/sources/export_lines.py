@@ -19,8 +19,8 @@ MAX_FIELDS = 32
 _FIELDS_DDL = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false"}
-# A quoted field with its doubled quotes, for counting separators outside quotes.
-_QUOTED = r'"([^"]|"")*"'
+# A quoted field, once doubled quotes are gone; a quote inside an unquoted field is plain text.
+_QUOTED = r'(?<![^,])"[^"]*"'
 
 
 def parse_line(line: Column | str) -> Column:
@@ -52,7 +52,7 @@ def evaluate_once(df: DataFrame) -> DataFrame:
 def field_count(line: Column | str) -> Column:
     """Number of fields of a CSV line: separators outside quotes, plus one."""
     c = F.col(line) if isinstance(line, str) else line
-    bare = F.regexp_replace(c, _QUOTED, "")
+    bare = F.regexp_replace(F.replace(c, F.lit('""'), F.lit("")), _QUOTED, "")
     return (F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1).cast("int")
 
 

@@ -105,14 +105,15 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def sink_parquet_partitioned(
-    df: DataFrame, path: str, by: Sequence[str] = ("year", "borough")
+    df: DataFrame, path: str, by: Sequence[str] = ("year", "borough"), rebalance: bool = True
 ) -> None:
     """Replace the whole dataset at ``path`` with one directory per partition value.
 
     Rows are rebalanced on the partition columns first, so each directory gets
-    few files while adaptive execution still splits an oversized partition.
+    few files while adaptive execution still splits an oversized partition;
+    ``rebalance=False`` is for rows that already are.
     A rerun after a failed run rewrites the same dataset."""
-    (df.hint("rebalance", *by).write.mode("overwrite")
+    ((df.hint("rebalance", *by) if rebalance else df).write.mode("overwrite")
        .option("partitionOverwriteMode", "static")
        .partitionBy(*by).parquet(path))
 

@@ -72,6 +72,7 @@ class Words:
     end: np.ndarray
     first: np.ndarray  # of row i: first[i]; its words end at first[i + 1]
     row: int  # place of the first row in the batch
+    data: np.ndarray  # the bytes that the ranges point into
 
     @property
     def counts(self) -> np.ndarray:
@@ -120,4 +121,4 @@ def _words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, fold:
     begins[split_at] = ends[split_at] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
     values = _BYTE_VALUES[_FOLDED[data] if fold else data]
-    return Words(ranges(values, start, end), start, end, np.searchsorted(start, offsets), row)
+    return Words(ranges(values, start, end), start, end, np.searchsorted(start, offsets), row, data)

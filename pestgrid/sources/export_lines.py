@@ -14,31 +14,25 @@ from pyspark.sql import functions as F
 from pestgrid.functions.columns import coerce_number, is_number
 from pestgrid.schema import CSV_NAMES, EXPORT_COLUMNS, header_check_column
 
-# Fields parsed per line: the 25 of the layout plus room for extra fields.
-MAX_FIELDS = 32
-_FIELDS_DDL = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false"}
 # A quoted field, once doubled quotes are gone; a quote inside an unquoted field is plain text.
 _QUOTED = r'(?<![^,])"[^"]*"'
 
 
-def parse_line(line: Column | str) -> Column:
-    """The fields of a CSV line as a struct ``f0 .. f31`` of text (null for empty fields)."""
+def parse_line(line: Column | str, width: int = len(EXPORT_COLUMNS)) -> Column:
+    """The first ``width`` fields of a CSV line as a struct ``f0, f1 ..`` of text (null for empty fields)."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.from_csv(c, _FIELDS_DDL, _CSV_OPTIONS)
+    return F.from_csv(c, ", ".join(f"f{i} string" for i in range(width)), _CSV_OPTIONS)
 
 
-def with_fields(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add the fields of each line as columns ``f0 .. f31``.
+def with_fields(df: DataFrame, line: str = "line", width: int = len(EXPORT_COLUMNS)) -> DataFrame:
+    """Add the first ``width`` fields of each line as columns ``f0, f1 ..``.
 
     The parse runs inside a generator (``inline``), which the optimizer does not
     see through: predicates on the fields stay above it instead of being pushed
     down with the parse copied into each of them, so every line is parsed once."""
-    return df.select("*", F.inline(F.array(parse_line(line))))
-
-
-FIELD_COLUMNS = [f"f{i}" for i in range(MAX_FIELDS)]
+    return df.select("*", F.inline(F.array(parse_line(line, width))))
 
 
 def evaluate_once(df: DataFrame) -> DataFrame:
@@ -129,12 +123,14 @@ def bind_by_header(lines: DataFrame, names: list[str] = CSV_NAMES) -> DataFrame:
     """Record lines as text columns bound by their file's header names (compared
     ignoring case and outer spaces); a name missing from a header gives null.
 
-    Output columns are ``names`` plus ``file_name`` and ``line_no``."""
+    Output columns are ``names`` plus ``file_name`` and ``line_no``. One aggregate
+    over the headers finds the widest, so a named column counts at any position."""
+    width = header_lines(lines).agg(F.max(field_count("header"))).first()[0] or 1
     heads = header_lines(lines).select(
         "file_name", F.transform(F.split("header", ",", -1), lambda x: F.lower(F.trim(x))).alias("_names"))
-    recs = (with_fields(record_lines(lines)).join(heads, "file_name", "left")
+    recs = (with_fields(record_lines(lines), width=width).join(heads, "file_name", "left")
             .select("file_name", "line_no", "_names",
-                    F.array(*[F.col(c) for c in FIELD_COLUMNS]).alias("_f")))
+                    F.array(*[F.col(f"f{i}") for i in range(width)]).alias("_f")))
     cols = []
     for name in names:
         idx = F.array_position(F.col("_names"), name.strip().lower()).cast("int")

@@ -95,3 +95,12 @@ def test_geo_clean_reports(spark, sf001, lines):
     zips = [(r.rank, r.zip_code, r.rows) for r in geo_clean.top_zip_codes(spark, sf001).orderBy("rank").collect()]
     zc = sorted(Counter(r["ZIP_CODE"] for r in kept).items(), key=lambda kv: (-kv[1], kv[0] is not None, kv[0] or ""))
     assert zips == [(i + 1, z, c) for i, (z, c) in enumerate(zc[:10])]
+
+
+def test_named_column_far_to_the_right(spark):
+    from pestgrid.sources.export_lines import bind_by_header
+    header = ",".join([*(f"X{i}" for i in range(39)), "BOROUGH"])
+    rows = [("wide", 1, header), ("wide", 2, "," * 39 + "Queens"), ("narrow", 1, "BOROUGH"), ("narrow", 2, "Bronx")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    assert {(r.file_name, r.BOROUGH) for r in bind_by_header(lines, ["BOROUGH"]).collect()} == {("wide", "Queens"), ("narrow", "Bronx")}
+    assert bind_by_header(lines.limit(0), ["BOROUGH"]).collect() == []

@@ -8,9 +8,10 @@ so two bags agree in it with probability equal to their weighted Jaccard
 similarity, whatever their sizes.
 
 Signatures are cut into bands. Documents that share a band are compared with one
-document of it, on their whole bags; what stays apart is compared again within the
-band, until every document has been linked or has led its band once. Links join
-documents into classes.
+document of it, on their whole bags, and links join documents into classes. Where a
+band still holds several classes, an exact similarity join looks for links between
+them: similar bags share one of their rarest shingles. Only documents of different
+classes are compared, until every such pair has been.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestgrid.llm import hashing
@@ -30,6 +31,10 @@ SIMILAR = 0.8
 #: 32 bands of 4 components miss a pair of similarity 0.8 once in 20 million.
 BANDS, BAND_SIZE = 32, 4
 COMPONENTS = BANDS * BAND_SIZE
+#: Counters that tell rare shingles from frequent ones. Shingles that share one only cost time.
+COUNTERS = 1 << 20
+#: Members of a group that all others are compared with in the first round, and the growth from round to round.
+PIVOTS = 32
 
 
 def bags(words: hashing.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,31 +157,111 @@ def _components(links: DataFrame) -> DataFrame:
         label = new.drop("was")
 
 
+def _elements(words: hashing.Words) -> tuple[np.ndarray, np.ndarray]:
+    """The bags of a slice of texts as sets: row and hash, the k-th copy of a shingle being an element of its own."""
+    row, shingle, n = bags(words)
+    copy = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.repeat(row, n), hashing.mixed(np.repeat(shingle, n) + copy.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def rarest(texts: DataFrame) -> DataFrame:
+    """Groups such that every similar pair of texts shares one: ``key``, ``text_id``, ``size`` of the
+    bag and ``place`` of the key in it, from 0.
+
+    In any common order of elements, the first that two similar bags share is among the first fifth
+    of the larger bag, and among the first ninth of the smaller. Rare elements come first."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for words in hashing.split(batch.column(0)):
+                n += np.bincount((_elements(words)[1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], ["counter", "n"])
+
+    rows = texts.select("text").mapInArrow(tally, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counted = np.zeros(COUNTERS, dtype=np.int64)
+    counted[rows.column("counter").to_numpy()] = rows.column("n").to_numpy()
+    frequency = texts.sparkSession.sparkContext.broadcast(counted)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in hashing.split(batch.column(1)):
+                row, element = _elements(words)
+                order = np.lexsort((element, frequency.value[(element % np.uint64(COUNTERS)).astype(np.int64)], row))
+                row, element = row[order], element[order]
+                sizes = np.bincount(row, minlength=len(words.counts))
+                place, size = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row], sizes[row]
+                chosen = place <= (1 - SIMILAR) * size + 1e-6
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(element[chosen].view(np.int64)), batch.column(0).take(pa.array(words.row + row[chosen])),
+                     pa.array(size[chosen]), pa.array(place[chosen])], ["key", "text_id", "size", "place"])
+
+    return texts.select("text_id", "text").mapInArrow(choose, "key long, text_id binary, size long, place long")
+
+
+def _join_classes(links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Classes by ``links`` and all further links among ``texts``.
+
+    In each round some members of every group (pivots) are compared with all members of other
+    classes. Their number grows until a group is one class or all its members were pivots."""
+    groups = rarest(texts).checkpoint()
+    near = F.col("place") <= (1 - SIMILAR) / (1 + SIMILAR) * F.col("size") + 1e-6
+    # If the key is the first element that two bags share, they share no more than what follows it in either.
+    common = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    classes, pivots = _components(links), PIVOTS
+    compared = None
+    while True:
+        classed = groups.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
+        still = (classed.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"), F.max(near).alias("any"))
+                 .where("low != high and any").select("key", "n"))
+        if compared is not None:  # groups that were compared in full are done
+            still = still.where(F.col("n") > compared)
+        groups = classed.drop("class").join(still.select("key"), "key", "left_semi").checkpoint()
+        if groups.isEmpty():
+            return classes
+        members = classed.join(still, "key").checkpoint()
+        # The same texts are pivots in all their groups, so that few pairs come up twice.
+        chance = F.shiftrightunsigned(F.xxhash64("text_id"), 11) / float(2**53)
+        side = lambda rows, x: rows.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("text_id", "class", "size", "place")])
+        pairs = (side(members.where(chance * F.col("n") < pivots), "a").join(side(members, "b"), "key")
+                 .where("class_a != class_b").where(common >= SIMILAR * (F.col("size_a") + F.col("size_b") - common) - 1e-6)
+                 .select(F.least("text_id_a", "text_id_b").alias("a"), F.greatest("text_id_a", "text_id_b").alias("b")).distinct())
+        found = similar(pairs, texts).checkpoint()
+        if not found.isEmpty():
+            links = links.union(found)
+            classes = _components(links)
+        compared, pivots = pivots, pivots * PIVOTS
+
+
 def text_classes(texts: DataFrame) -> DataFrame:
     """Classes among texts (``text_id``, a binary digest, and ``text``): ``text_id`` and
     ``class``, for those that have a near duplicate of another wording.
 
-    A band's members are compared with its lowest text. Those unlike it are compared once
-    more among themselves, in an order, so the work grows with the members, not their pairs."""
+    A band's members are compared with the one that meets most others over all bands: the
+    original among its edited copies. Only bands that stay divided need more."""
     members = banded(texts).select("text_id", F.posexplode("bands").alias("band", "value")).checkpoint()
     # Most bands hold one text and end here.
-    shared = members.groupBy("band", "value").agg(F.min("text_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = members.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
     open_bands = members.join(shared, ["band", "value"]).checkpoint()
     # Only texts in a shared band are read again; they are kept once, compressed.
+    met = open_bands.groupBy("text_id").agg(F.sum("n").alias("met")).checkpoint()
     path = fresh_dir(texts.sparkSession, "near-duplicates")
-    (texts.join(open_bands.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"])
-     .write.parquet(path))
+    texts.join(met, "text_id", "left_semi").dropDuplicates(["text_id"]).write.parquet(path)
     candidates = texts.sparkSession.read.schema("text_id binary, text string").parquet(path)
-    pairs = (open_bands.where("text_id != leader").select(F.col("leader").alias("a"), F.col("text_id").alias("b")).distinct().checkpoint())
+    leaders = (open_bands.join(met, "text_id").groupBy("band", "value").agg(F.max(F.struct("met", "text_id")).alias("best"))
+               .select("band", "value", F.col("best.text_id").alias("leader")))
+    led = open_bands.join(leaders, ["band", "value"]).checkpoint()
+    pairs = led.where("text_id != leader").select(F.col("leader").alias("a"), F.col("text_id").alias("b")).distinct()
     links = similar(pairs, candidates).checkpoint()
-    # Members unlike their leader: each is compared with the lowest of them and with the one before it.
-    linked = links.select(F.col("a").alias("leader"), F.col("b").alias("text_id"))
-    rest = open_bands.where("text_id != leader").join(linked, ["leader", "text_id"], "left_anti")
-    band = Window.partitionBy("band", "value").orderBy("text_id")
-    more = (rest.select(F.col("text_id").alias("b"), F.array(F.first("text_id").over(band), F.lag("text_id").over(band)).alias("others"))
-            .select("b", F.explode("others").alias("a"))
-            .where("a != b").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti").checkpoint())
-    return _components(links.union(similar(more, candidates)))
+    classes = _components(links)
+    # In a band of two all pairs were compared.
+    divided = (led.where("n > 2").join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
+               .groupBy("band", "value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high"))
+    apart = led.join(divided, ["band", "value"], "left_semi").select("text_id").distinct().checkpoint()
+    if apart.isEmpty():
+        return classes
+    return _join_classes(links, candidates.join(apart, "text_id", "left_semi"))
 
 
 def classify(documents: DataFrame) -> DataFrame:

@@ -61,5 +61,47 @@ def test_classes_match_all_pairs(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(got.values()))
 
 
+def test_copies_join_through_their_original(spark):
+    rng = random.Random(4)
+    texts = []
+    for name in "abc":
+        original = [f"{name}{i}" for i in range(300)]
+        texts.append(" ".join(original))
+        for i in range(300):  # each edited in places of its own: like the original, unlike most other copies
+            edited = set(rng.sample(range(2, 298), 6))
+            texts.append(" ".join(f"{name}{i}edit{j}" if j in edited else w for j, w in enumerate(original)))
+    bags = list(map(bag, texts))
+    near = [[i for i in range(k, k + 301) if similarity(bags[k], bags[i]) >= 0.8] for k in (0, 301, 602)]
+    assert all(len(x) > 250 for x in near) and np.mean([similarity(bags[1], bags[i]) >= 0.8 for i in range(2, 301)]) < 0.1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in nd.classify(docs).collect()}
+    assert [len({got[i] for i in x}) for x in near] == [1, 1, 1] and len({got[k] for k in (0, 301, 602)}) == 3
+
+
+def test_rarest_groups_find_all_links(spark):
+    rng = random.Random(5)
+    texts = []
+    for name in "abcd":  # chains: each text is like the one before it only
+        words = [f"{name}{i}" for i in range(100)]
+        for i in range(60):
+            texts.append(" ".join(words))
+            at = rng.randrange(90)
+            words[at:at + 5] = [f"{name}{i}new{j}" for j in range(rng.choice([4, 5, 6]))]
+    bags = list(map(bag, texts))
+    parent = list(range(len(texts)))
+    find = lambda i: i if parent[i] == i else find(parent[i])
+    for i in range(len(texts)):
+        for j in range(i):
+            if similarity(bags[i], bags[j]) >= 0.8:
+                parent[find(i)] = find(j)
+    rows = spark.createDataFrame([(b"%03d" % i, t) for i, t in enumerate(texts)], "text_id binary, text string")
+    none = spark.createDataFrame([], "a binary, b binary")
+    got = {int(r.text_id): r["class"] for r in nd._join_classes(none, rows).collect()}
+    classes = {}
+    for i in range(len(texts)):
+        classes.setdefault(find(i), set()).add(got.get(i, i))
+    assert all(len(x) == 1 for x in classes.values()) and len(set.union(*classes.values())) == len(classes)
+
+
 def test_empty_table(spark):
     assert nd.classify(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -6,14 +6,15 @@ text are indexed and every rolling run of ``anchor`` words probes them. A block
 is met more than once is an anchor hit; the windows around hits are then compared
 as a whole, and overlapping repeated windows merge into maximal repeats.
 
-Probes travel packed: a task sends each bucket of hashes one array per slice of text,
-with a hash at most twice, so neither a frequent passage nor a group of copies makes
-any bucket large.
+Equal texts are indexed once, with the number of their copies. Probes travel packed: a
+task sends each bucket of hashes one array per slice of text, with a hash at most twice,
+and the bucket only tells which hashes repeat. The places of a frequent passage are
+joined with that answer row by row, so they need not meet in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,84 +28,90 @@ WINDOW = 35
 #: Bytes of text per bucket of hashes, about: a bucket's arrays fit easily in a task.
 BUCKET_BYTES = 8 << 20
 
-PACKED = "bucket int, probes binary, own binary, texts binary, places binary"
-
-
 def _twice_at_most(values: np.ndarray) -> np.ndarray:
     """The values sorted, each kept up to twice: enough to see that it repeats."""
     values = np.sort(values)
     return values[np.concatenate([np.ones(min(2, len(values)), dtype=bool), values[2:] != values[:-2]])]
 
 
-def _pack(buckets: int, probes: np.ndarray, own: np.ndarray, texts: np.ndarray, places: np.ndarray, width: type) -> pa.RecordBatch:
-    """A row per bucket: the hashes to count, and those to answer for with their text and place.
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+
 
-    A bucket is the upper half of a hash; ``width`` says how much of the lower half is kept."""
-    of = lambda x: ((x >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(of(probes), kind="stable")
-    probes, p = probes[order], np.searchsorted(of(probes)[order], np.arange(buckets + 1))
-    order = np.argsort(of(own), kind="stable")
-    o = np.searchsorted(of(own)[order], np.arange(buckets + 1))
-    own, texts, places = own[order], texts[order], places[order]
-    used = np.flatnonzero(p[:-1] < p[1:])
-    cut = lambda x, at: pa.array([x[at[b]:at[b + 1]].tobytes() for b in used.tolist()], pa.binary())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), cut(probes.astype(width), p), cut(own.astype(width), o), cut(texts, o), cut(places, o)],
-        ["bucket", "probes", "own", "texts", "places"])
+def _key(bucket: np.ndarray | int, hashes: np.ndarray, width: type) -> np.ndarray:
+    """What tells hashes apart: all of a hash, or its bucket and lower half if ``width`` keeps no more."""
+    return hashes.view(np.int64) if width is np.uint64 else (bucket << 32) | hashes.astype(np.uint32).astype(np.int64)
 
 
-def _repeated(packed: DataFrame, width: type) -> DataFrame:
-    """``text_id`` and the sorted ``places`` whose hash was counted more than once."""
+def _repeated(texts: DataFrame, runs: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, ...]]], buckets: int, width: type) -> DataFrame:
+    """``text_id`` and the ``places`` whose hash occurs more than once.
+
+    ``runs`` gives for each slice of a batch the hashes to count, those of them that stand in
+    texts with copies, and the hashes to answer for with their row in the batch and place."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run, copied, *_ in runs(batch):
+                probes = _twice_at_most(np.concatenate([run, copied]))
+                bucket = _bucket(probes, buckets)
+                order = np.argsort(bucket, kind="stable")
+                at = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                used, probes = np.flatnonzero(at[:-1] < at[1:]), probes[order].astype(width)
+                packed = pa.array([probes[at[b]:at[b + 1]].tobytes() for b in used.tolist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(used), packed], ["bucket", "probes"])
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
         counted = np.sort(np.concatenate([np.frombuffer(x, width) for x in group["probes"]]))
         again = np.unique(counted[1:][counted[1:] == counted[:-1]])
-        own, texts, places = (np.concatenate([np.frombuffer(x, t) for x in group[c]])
-                              for c, t in (("own", width), ("texts", np.int64), ("places", np.int32)))
-        hit = np.isin(own, again)
-        return pd.DataFrame({"text_id": texts[hit], "place": places[hit]})
+        return pd.DataFrame({"hash": _key(int(group["bucket"].iloc[0]), again, width)})
 
-    return (packed.groupBy("bucket").applyInPandas(answer, "text_id long, place int")
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, hashes, row, place in runs(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_key(_bucket(hashes, buckets), hashes, width)), batch.column(0).take(pa.array(row)), pa.array(place.astype(np.int32))],
+                    ["hash", "text_id", "place"])
+
+    again = texts.mapInArrow(probe, "bucket long, probes binary").groupBy("bucket").applyInPandas(answer, "hash long")
+    return (texts.mapInArrow(own, "hash long, text_id long, place int").join(again, "hash", "left_semi")
             .groupBy("text_id").agg(F.collect_list("place").alias("places")))
 
 
-def _anchors(rows: DataFrame, window: int, buckets: int) -> DataFrame:
-    """All rolling runs of anchor length, and each text's own fixed blocks, packed."""
+def _anchors(texts: DataFrame, window: int, buckets: int) -> DataFrame:
+    """The fixed blocks of each text that any rolling run of anchor length repeats."""
     anchor = (window + 1) // 2
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for words in hashing.split(batch.column(1)):
-                at, run = words.windows(anchor)
-                row = words.rows()[at] if len(at) else at
-                place = at - words.first[row]
-                block = place % anchor == 0
-                yield _pack(buckets, _twice_at_most(run), run[block], ids[words.row + row[block]], place[block].astype(np.int32), np.uint32)
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        copies = batch.column(2).to_numpy()
+        for words in hashing.split(batch.column(1)):
+            at, run = words.windows(anchor)
+            row = words.rows()[at] if len(at) else at
+            place = at - words.first[row]
+            block = place % anchor == 0
+            yield run, run[copies[words.row + row] > 1], run[block], words.row + row[block], place[block]
 
-    return rows.select("text_id", "text").mapInArrow(pack, PACKED)
+    return _repeated(texts, runs, buckets, np.uint32)
 
 
 def _windows_at_hits(hits: DataFrame, window: int, buckets: int) -> DataFrame:
-    """Every window that holds an anchor hit, packed with its whole hash."""
+    """The windows that repeat as a whole, among all that hold an anchor hit."""
     anchor = (window + 1) // 2
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, places = batch.column(0).to_numpy(zero_copy_only=False), batch.column(3)
-            for words in hashing.split(batch.column(2)):
-                near = np.zeros(len(words.hash) + 1, dtype=np.int32)
-                for i in range(len(words.counts)):
-                    hit = words.first[i] + np.unique(places[words.row + i].values.to_numpy())
-                    np.add.at(near, np.maximum(hit + anchor - window, words.first[i]), 1)
-                    np.add.at(near, hit + 1, -1)
-                at, run = words.windows(window)
-                chosen = np.cumsum(near)[at] > 0
-                at, run = at[chosen], run[chosen]
-                row = words.rows()[at] if len(at) else at
-                yield _pack(buckets, _twice_at_most(run), run, ids[words.row + row], (at - words.first[row]).astype(np.int32), np.uint64)
-
-    return hits.mapInArrow(pack, PACKED)
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        copies, places = batch.column(2).to_numpy(), batch.column(3)
+        for words in hashing.split(batch.column(1)):
+            near = np.zeros(len(words.hash) + 1, dtype=np.int32)
+            for i in range(len(words.counts)):
+                hit = words.first[i] + places[words.row + i].values.to_numpy()
+                np.add.at(near, np.maximum(hit + anchor - window, words.first[i]), 1)
+                np.add.at(near, hit + 1, -1)
+            at, run = words.windows(window)
+            chosen = np.cumsum(near)[at] > 0
+            at, run = at[chosen], run[chosen]
+            row = words.rows()[at] if len(at) else at
+            yield run, run[copies[words.row + row] > 1], run, words.row + row, at - words.first[row]
+
+    return _repeated(hits, runs, buckets, np.uint64)
 
 
 def remove_repeats(documents: DataFrame, keys: list[str], window: int = WINDOW) -> DataFrame:
@@ -118,10 +125,10 @@ def remove_repeats(documents: DataFrame, keys: list[str], window: int = WINDOW)
     buckets = 1 + size // BUCKET_BYTES
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(F.xxhash64(text).alias("text_id"), F.struct(*keys).alias("key"), text.alias("text"))
-    blocks = _repeated(_anchors(rows, window, buckets), np.uint32)
-    # Both joins read the same columns, so the texts are shuffled once for the two of them.
-    hits = rows.join(blocks, "text_id").select("text_id", "key", "text", "places")
-    repeats = _repeated(_windows_at_hits(hits, window, buckets), np.uint64)
+    # All steps read the same columns of the distinct texts, so these are shuffled once.
+    texts = rows.groupBy("text_id").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    hits = texts.join(_anchors(texts, window, buckets), "text_id").select("text_id", "text", "copies", "places")
+    repeats = _windows_at_hits(hits, window, buckets)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +137,7 @@ def remove_repeats(documents: DataFrame, keys: list[str], window: int = WINDOW)
                 words = text.encode().split()
                 n_words.append(len(words))
                 if starts.is_valid:
-                    at = np.unique(starts.values.to_numpy())
+                    at = starts.values.to_numpy()
                     change = np.zeros(len(words) + 1, dtype=np.int32)
                     change[at] += 1
                     np.add.at(change, at + window, -1)
@@ -139,12 +146,11 @@ def remove_repeats(documents: DataFrame, keys: list[str], window: int = WINDOW)
                 n_words[-1] = (n_words[-1], n_words[-1] - len(words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(kept, pa.string()), pa.array([n for n, _ in n_words], pa.int64()), pa.array([r for _, r in n_words], pa.int64())],
-                ["key", "kept_text", "n_words", "n_removed"])
+                ["text_id", "kept_text", "n_words", "n_removed"])
 
-    joined = rows.join(repeats, "text_id", "left").select("key", "text", "places")
-    key_type = joined.schema["key"].dataType.simpleString()
-    return (joined.mapInArrow(clean, f"key {key_type}, kept_text string, n_words long, n_removed long")
-            .select("key.*", "kept_text", "n_words", "n_removed"))
+    cleaned = (texts.join(repeats, "text_id", "left").select("text_id", "text", "places", "copies")
+               .mapInArrow(clean, "text_id long, kept_text string, n_words long, n_removed long"))
+    return rows.select("text_id", "key").join(cleaned, "text_id").select("key.*", "kept_text", "n_words", "n_removed")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

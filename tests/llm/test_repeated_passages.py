@@ -32,6 +32,23 @@ def test_matches_brute_force(spark):
     assert rp.remove_repeats(docs.limit(0), ["n"]).count() == 0
 
 
+def test_copies_of_a_text_are_indexed_once(spark, monkeypatch):
+    gathered = []
+    whole = rp._repeated
+
+    def watched(*args):
+        gathered.append(whole(*args))
+        return gathered[-1]
+
+    monkeypatch.setattr(rp, "_repeated", watched)
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, text) for i in range(500)] + [(500, f"{text} once")], "n int, text string")
+    got = {r.n: (r.n_words, r.n_removed) for r in rp.remove_repeats(docs, ["n"]).collect()}
+    assert got == {i: (60, 60) for i in range(500)} | {500: (61, 60)}
+    for places in gathered:  # a place is listed once, however many copies there are
+        assert all(len(r.places) == len(set(r.places)) for r in places.collect())
+
+
 def test_report_over_documents(spark, sf0001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     got = {r.doc_id: (r.n_words, r.n_removed) for r in rp.document_repeats(spark, sf0001).collect()}

@@ -6,8 +6,7 @@ Two character Markov models, one of random strings and one of ordinary
 identifiers, then judge every other long token: where the mean log-likelihood
 ratio per character says "random", the token becomes a span of kind ``random``.
 
-Everything is built-in column functions: positions come from the lengths of the
-pieces between matches, and the two models are one table of log ratios per
+Everything is built-in SQL functions: the two models are one table of log ratios per
 character pair that is looked up by index.
 """
 
@@ -15,10 +14,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pestgrid.llm import sampling
+from pestgrid.llm import sampling, spans
 
 #: kind -> (pattern, group whose length counts, least length of that group)
 PATTERNS = {
@@ -38,41 +37,28 @@ TRAINING_DOCUMENTS = 10_000
 
 SYMBOLS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
 
-SPANS = "array<struct<start:int,end:int,kind:string,match:string>>"
 
-
-def _spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
-    """Matches of a pattern with their code point ranges, leftmost first.
+def pattern_spans(text: str, kind: str) -> str:
+    """SQL for the spans (``start``, ``end`` exclusive, ``kind``, ``match``) of one pattern kind in a non-null text.
 
     Matches whose counted group is too short are dropped after matching, so they
     still use up the text they cover."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    counted = matches if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    found = F.arrays_zip(F.split(text, pattern, -1).alias("before"), matches.alias("match"), counted.alias("counted"))
-
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["before"])
-        end = start + F.length(x["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["match"].alias("match"))
-        # The piece after the last match comes without one: its lengths are null.
-        kept = F.when(F.length(x["counted"]) >= least, F.concat(state["out"], F.array(span).cast(SPANS))).otherwise(state["out"])
-        return F.struct(F.coalesce(end, start).alias("at"), kept.alias("out"))
-
-    none = F.array().cast(SPANS)
-    located = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda state: state["out"])
-    # Most texts have no match and need only this one pass.
-    return F.when(text.rlike(pattern), located).otherwise(none)
-
-
-def pattern_spans(text: Column, kind: str) -> Column:
-    """Spans (``start``, ``end`` exclusive, ``kind``, ``match``) of one pattern kind in a non-null text."""
+    kept = f"filter({spans.located(text, PATTERNS[kind][0])}, s -> {spans.bound('s.match', 'm', _long_enough(kind))})"
+    return _as(kind, kept)
+
+
+def _as(kind: str, found: str) -> str:
+    return f"transform({found}, s -> named_struct('start', s.start, 'end', s.end, 'kind', '{kind}', 'match', s.match))"
+
+
+def _long_enough(kind: str) -> str:
     pattern, group, least = PATTERNS[kind]
-    return _spans(text, pattern, kind, group, least)
+    return f"length(regexp_extract(m, {spans.literal(pattern)}, {group})) >= {least}"
 
 
-def _codes(token: Column) -> Column:
-    """1-based places of a token's characters in ``SYMBOLS``; 0 for any other character."""
-    return F.transform(F.split(token, "", -1), lambda c: F.when(c == "", 0).otherwise(F.instr(F.lit(SYMBOLS), c)))
+def _codes(token: str) -> str:
+    """SQL for the 1-based places of a token's characters in ``SYMBOLS``; 0 for any other character."""
+    return f"transform(filter(split({token}, ''), c -> c != ''), c -> instr('{SYMBOLS}', c))"
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -81,7 +67,7 @@ def train(samples: DataFrame) -> list[float]:
     ``samples`` has ``token`` and ``is_random``. Only the pair counts, at most two per
     pair of symbols, reach the driver. Without samples of a class its model is uniform."""
     n = len(SYMBOLS)
-    pairs = (samples.where(F.length("token") > 1).select("is_random", _codes(F.col("token")).alias("codes"))
+    pairs = (samples.where(F.length("token") > 1).select("is_random", F.expr(_codes("token")).alias("codes"))
              .select("is_random", F.explode(F.expr("transform(sequence(1, size(codes) - 1), i -> "
                                                    f"if(codes[i - 1] > 0 and codes[i] > 0, (codes[i - 1] - 1) * {n} + codes[i] - 1, -1))"))
                      .alias("pair"))
@@ -103,44 +89,28 @@ def train(samples: DataFrame) -> list[float]:
     return [r - i for r, i in zip(random_rows, log_probability(counts[False], 0.5), strict=True)]
 
 
-def randomness(token: Column, log_ratios: list[float]) -> Column:
-    """Mean log ratio per character pair of a token of ``SYMBOLS``; 0 for a single character."""
-    n = len(SYMBOLS)
-    table = F.lit(log_ratios)
-    summed = F.aggregate(
-        _codes(token), F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("total")),
-        lambda state, c: F.struct(
-            c.alias("last"),
-            (state["total"] + F.when((state["last"] > 0) & (c > 0), F.get(table, (state["last"] - 1) * n + c - 1))
-             .otherwise(0.0)).alias("total")),
-        lambda state: state["total"])
-    return summed / F.greatest(F.length(token) - 1, F.lit(1))
-
-
-def find_secrets(text: Column, log_ratios: list[float]) -> Column:
-    """All spans of a text, by start and then kind; none for null.
-
-    Pattern spans always stay; a random-looking token is added where it overlaps none of them."""
-    text = F.coalesce(text, F.lit(""))
-    base = F.concat(*[pattern_spans(text, kind) for kind in PATTERNS])
-    added = F.filter(_spans(text, CANDIDATE, "random"), lambda t: randomness(t["match"], log_ratios) >= RANDOM_FROM)
-    return F.struct(base.alias("base"), added.alias("added"))
+def randomness(token: str, log_ratios: list[float]) -> str:
+    """SQL for the mean log ratio per character pair of a token of ``SYMBOLS``; 0 for a single character."""
+    table = f"array({', '.join(f'{x!r}D' for x in log_ratios)})"
+    summed = f"""aggregate({_codes(token)}, named_struct('last', 0, 'total', 0D), (state, c) -> named_struct('last', c, 'total',
+        state.total + if(state.last > 0 and c > 0, get({table}, (state.last - 1) * {len(SYMBOLS)} + c - 1), 0D)), state -> state.total)"""
+    return f"{summed} / greatest(length({token}) - 1, 1)"
 
 
-def _in_order(spans: Column) -> Column:
-    rank = lambda kind: F.array_position(F.lit(KINDS), kind)
-    keyed = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), rank(s["kind"]).alias("rank"), s["end"].alias("end"),
-                                                  s["kind"].alias("kind"), s["match"].alias("match")))
-    return F.transform(F.array_sort(keyed), lambda s: F.struct(s["start"], s["end"], s["kind"], s["match"]))
+def _is_random(log_ratios: list[float]) -> str:
+    return f"{randomness('m', log_ratios)} >= {RANDOM_FROM}D"
 
 
 def scan(documents: DataFrame, log_ratios: list[float]) -> DataFrame:
-    """``documents`` with ``pattern_spans`` and ``secret_spans`` (those and the random tokens), ordered."""
-    apart = "filter(_found.added, a -> not exists(_found.base, b -> a.start < b.end and b.start < a.end))"
-    return (documents.withColumn("_found", find_secrets(F.col("text"), log_ratios))
-            .withColumn("pattern_spans", _in_order(F.col("_found.base")))
-            .withColumn("secret_spans", _in_order(F.concat(F.col("_found.base"), F.expr(apart))))
-            .drop("_found"))
+    """``documents`` with ``pattern_spans`` and ``secret_spans`` (those and the random tokens), by start and then kind.
+
+    Pattern spans always stay; a random-looking token is added where it overlaps none of them. Null has none.
+    Columns that already have these names are replaced."""
+    base = f"concat({', '.join(pattern_spans('whole', kind) for kind in PATTERNS)})"
+    random = _as("random", f"filter({spans.located('whole', CANDIDATE)}, s -> {spans.bound('s.match', 'm', _is_random(log_ratios))})")
+    found = spans.bound("coalesce(text, '')", "whole", spans.merged(base, random, KINDS))
+    return (documents.withColumn("secret_spans", F.expr(found))
+            .withColumn("pattern_spans", F.expr("filter(secret_spans, s -> s.kind != 'random')")))
 
 
 def labelled_samples(documents: DataFrame) -> DataFrame:
@@ -148,8 +118,8 @@ def labelled_samples(documents: DataFrame) -> DataFrame:
     find are random strings, the words of eight and more letters around them identifiers."""
     chosen = (sampling.about(documents, F.col("text"), TRAINING_DOCUMENTS)
               .select(F.coalesce(F.col("text"), F.lit("")).alias("text")))
-    values = F.concat(*[F.transform(pattern_spans(F.col("text"), k), lambda s: F.regexp_extract(s["match"], "[A-Za-z0-9+/_-]+$", 0))
-                        for k in PATTERNS])
+    value = r"r'(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++$'"
+    values = F.expr(f"transform(concat({', '.join(pattern_spans('text', k) for k in PATTERNS)}), s -> regexp_extract(s.match, {value}, 0))")
     ordinary = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z_-]{8,}\b"), F.lit(0))
     both = F.concat(F.transform(values, lambda t: F.struct(t.alias("token"), F.lit(True).alias("is_random"))),
                     F.transform(ordinary, lambda t: F.struct(t.alias("token"), F.lit(False).alias("is_random"))))
@@ -159,25 +129,17 @@ def labelled_samples(documents: DataFrame) -> DataFrame:
 def redact(documents: DataFrame, log_ratios: list[float]) -> DataFrame:
     """The documents with each secret replaced by ``[SECRET]``; other texts and all other columns unchanged.
 
-    Overlapping spans (a hex value inside an assignment) are replaced once, as one range."""
-    pieces = F.expr("""aggregate(secret_spans, named_struct('at', 0, 'out', ''),
-        (a, s) -> if(s.end <= a.at, a, named_struct(
-            'at', s.end,
-            'out', concat(a.out, if(s.start < a.at, '', concat(substring(text, a.at + 1, s.start - a.at), '[SECRET]'))))),
-        a -> concat(a.out, substring(text, a.at + 1)))""")
-    return (scan(documents, log_ratios)
-            .withColumn("text", F.when(F.size("secret_spans") > 0, pieces).otherwise(F.col("text")))
-            .select(documents.columns))
-
-
-def _joined(spans: str) -> Column:
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    Kinds are replaced one after the other, so a hex value inside an assignment goes with it."""
+    text = "text"
+    for pattern, chosen in [*[(PATTERNS[kind][0], _long_enough(kind)) for kind in PATTERNS], (CANDIDATE, _is_random(log_ratios))]:
+        text = spans.bound(text, "whole", spans.replaced("whole", pattern, "m", chosen, "[SECRET]"))
+    return documents.withColumn("text", F.expr(text))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts per pattern, a digest of the pattern spans, all spans."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = scan(documents, train(labelled_samples(documents)))
-    count = lambda kind: F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, PATTERNS), F.sha2(_joined("pattern_spans"), 256).alias("base_sha256"),
-                        _joined("secret_spans").alias("spans"))
+    count = lambda kind: f"cast(size(filter(pattern_spans, s -> s.kind = '{kind}')) as long) as n_{kind}"
+    return found.selectExpr("doc_id", *map(count, PATTERNS), f"sha2({spans.listed('pattern_spans')}, 256) as base_sha256",
+                            f"{spans.listed('secret_spans')} as spans")

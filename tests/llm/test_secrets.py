@@ -3,10 +3,11 @@
 import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
-from pestgrid.llm import secrets
+from pestgrid.llm import secrets, spans
 
 ASSIGN = re.compile(r"""(?:[Pp][Aa]ssword|PASSWORD|passwd|secret|Secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -29,7 +30,7 @@ def test_pattern_spans_match_python(spark):
     texts += [None, "", "secret: api_key: longvalue123", "a" * 100_000, "password=abcdefgh"]
     texts = [t and t.replace("Passwd", "passwd") for t in texts]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
-    found = secrets.scan(docs, FLAT).select("doc_id", secrets._joined("pattern_spans").alias("spans")).collect()
+    found = secrets.scan(docs, FLAT).select("doc_id", F.expr(spans.listed("pattern_spans")).alias("spans")).collect()
     assert {r.doc_id: r.spans for r in found} == {i: ",".join(brute(t)) for i, t in enumerate(texts)}
 
 
@@ -41,7 +42,7 @@ def test_models_tell_random_strings_from_identifiers(spark):
     samples = [(identifier(), False) for _ in range(400)] + [(noise(), True) for _ in range(100)] + [(None, True), ("", False), ("a", None)]
     model = secrets.train(spark.createDataFrame(samples, "token string, is_random boolean"))
     held_out = [(identifier(), 0) for _ in range(100)] + [(noise(), 1) for _ in range(100)]
-    scored = spark.createDataFrame(held_out, "token string, y int").select("y", secrets.randomness(F.col("token"), model).alias("s")).collect()
+    scored = spark.createDataFrame(held_out, "token string, y int").select("y", F.expr(secrets.randomness("token", model)).alias("s")).collect()
     assert sum((r.s >= secrets.RANDOM_FROM) == bool(r.y) for r in scored) >= 196
 
 
@@ -50,19 +51,36 @@ def test_random_tokens_are_added_and_redacted(spark):
     model = secrets.train(samples)
     text = "see Zq8Xw2Lk9Vb4Tn7Rm1Pc5 and password=abcdef0123456789abcdef0123456789ab end"
     docs = spark.createDataFrame([(1, text, "s"), (1, None, "s"), (2, "plain words", None)], "doc_id int, text string, pattern string")
-    spans = secrets.scan(docs, model).select(secrets._joined("secret_spans")).collect()
-    assert spans[0][0] == "random:4:25,assign:30:73,hex:39:73" and spans[1][0] == spans[2][0] == ""
+    rows = secrets.scan(docs, model).select(F.expr(spans.listed("secret_spans"))).collect()
+    assert rows[0][0] == "random:4:25,assign:30:73,hex:39:73" and rows[1][0] == rows[2][0] == ""
     assert [r.text for r in secrets.redact(docs, model).collect()] == ["see [SECRET] and [SECRET] end", None, "plain words"]
     assert secrets.scan(docs.limit(0), model).count() == 0
 
 
+def test_own_columns_stay_and_long_texts_take_linear_time(spark):
+    text = "Zq8Xw2Lk9Vb4Tn7Rm1Pc5 secret=abcdefgh1 "
+    docs = lambda n: spark.createDataFrame([(text * n, "mine"), ("a" * 40 * n, None), ("token" + " " * 40 * n, None)],
+                                           "text string, secret_spans string").repartition(3)
+    redacted = secrets.redact(docs(2), FLAT)
+    assert redacted.columns == ["text", "secret_spans"] and {r.secret_spans for r in redacted.collect()} == {"mine", None}
+
+    def seconds(n):
+        start = time.time()
+        assert secrets.scan(docs(n), FLAT).agg(F.sum(F.size("secret_spans"))).first()[0] == n + 1  # the long run is a hex string
+        secrets.redact(docs(n), FLAT).agg(F.sum(F.length("text"))).collect()
+        return time.time() - start
+
+    seconds(10)
+    assert seconds(50_000) < 3 * seconds(25_000) < 90
+
+
 def test_report_over_documents(spark, sf001):
     rows = secrets.secret_spans(spark, sf001).collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     assert len(rows) == len(texts)
     for r in rows:
-        spans = brute(texts[r.doc_id])
-        assert r.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
-        assert r.n_assign + r.n_access + r.n_hex == len(spans) and set(spans) <= set(r.spans.split(",")) | {""}
+        want = brute(texts[r.doc_id])
+        assert r.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest()
+        assert r.n_assign + r.n_access + r.n_hex == len(want) and set(want) <= set(r.spans.split(",")) | {""}
     added = sum(r.spans.count("random") for r in rows)
     assert added <= len(rows) // 100

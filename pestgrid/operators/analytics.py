@@ -270,3 +270,18 @@ def repeat_rat_properties(df: DataFrame, area: str = "borough") -> DataFrame:
         F.count(F.lit(1)).alias("rat_properties"),
         F.count_if(F.col("_prev").isNotNull()).alias("repeat_properties"))
     return out.withColumn("repeat_share", F.col("repeat_properties") / F.col("rat_properties"))
+
+
+def seasonality(df: DataFrame, area: str = "borough") -> DataFrame:
+    """Per area and calendar month, months without rows included: ``inspections``, ``rat_signs``, and each as an
+    index, where 1 is the area's average month (null if it has none).
+
+    An area's months are gathered as at most twelve counts."""
+    monthly = count_with_flag(df.where(F.col(area).isNotNull()), [area, "month"])
+    counts = F.map_from_entries(F.collect_list(F.struct("month", F.struct("inspections", "rat_signs"))))
+    areas = monthly.groupBy(area).agg(counts.alias("_of"), F.sum("inspections").alias("_all"), F.sum("rat_signs").alias("_all_rats"))
+    grid = areas.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12)))).withColumn("_n", F.try_element_at("_of", F.col("month")))
+    number = lambda c: F.coalesce(F.col("_n").getField(c), F.lit(0)).cast("long").alias(c)
+    index = lambda c, total: F.try_divide(12.0 * F.col(c), F.col(total))
+    return grid.select(area, "month", number("inspections"), number("rat_signs"), "_all", "_all_rats").select(
+        area, "month", "inspections", "rat_signs", index("inspections", "_all").alias("inspection_index"), index("rat_signs", "_all_rats").alias("rat_index"))

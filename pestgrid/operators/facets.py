@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pestgrid.operators.analytics import ordered_index
 from pestgrid.operators.cleaning import filter_has_coordinates, filter_year_range
+from pestgrid.operators.geo import round_coordinates
 
 FACETS = ("year", "borough", "result")
 
@@ -68,3 +69,45 @@ def selection_is_empty(df: DataFrame) -> bool:
 def default_year(df: DataFrame) -> Column:
     """The dashboard's initial year: the smallest year option, as a scalar subquery."""
     return df.agg(F.min("year")).scalar()
+
+
+def empty_combinations(population: DataFrame) -> DataFrame:
+    """Combinations of one year, one borough and one result option that no row of the population has.
+
+    They are built from the distinct options alone: each result is paired with the lists of years and
+    boroughs, which are short, and what is present is taken out."""
+    present = population.select(*FACETS).distinct()
+    options = lambda c: population.agg(F.collect_set(c)).scalar()
+    results = population.where("result is not null").select("result").distinct()
+    every = (results.select("result", F.explode(options("year")).alias("year"))
+             .select("result", "year", F.explode(options("borough")).alias("borough")))
+    return every.join(present, list(FACETS), "left_anti").select(*FACETS)
+
+
+def all_empty(empty: DataFrame, year: int, boroughs: Sequence[str], results: Sequence[str]) -> bool:
+    """Whether a selection holds no inspections, by the list of :func:`empty_combinations`: one of its
+    lists of options is empty, or all of its combinations are listed."""
+    chosen = len(set(boroughs)) * len(set(results))
+    return chosen == 0 or filter_facets(empty, year, boroughs, results).count() == chosen
+
+
+def summarise(curated: DataFrame, lo: int = 2009, hi: int = 2025) -> DataFrame:
+    """Counts that answer every dashboard selection: ``section`` ``month`` has the inspections per year, borough,
+    result and month, ``cell`` those per year, borough, result and 0.001-degree cell (without NaN coordinates).
+
+    Both come from one pass over the rows that any selection can reach."""
+    rows = dashboard_population(curated, lo, hi).dropna(subset=["borough", "result"])
+    cells = round_coordinates(rows)
+    by_month = [F.col(c) for c in (*FACETS, "month")]
+    by_cell = [F.col(c) for c in (*FACETS, "lat_rounded", "lon_rounded")]
+    counted = (cells.groupingSets([by_month, by_cell], *by_month, *by_cell[3:])
+               .agg(F.grouping("month").alias("_cell"), F.count(F.lit(1)).alias("inspections")))
+    placed = ~F.isnan("lat_rounded") & ~F.isnan("lon_rounded")
+    return counted.where((F.col("_cell") == 0) | placed).select(
+        F.when(F.col("_cell") == 0, "month").otherwise("cell").alias("section"), *FACETS, "month", "lat_rounded", "lon_rounded", "inspections")
+
+
+def selected_months(summary: DataFrame, year: int, boroughs: Sequence[str] | None = None, results: Sequence[str] | None = None) -> DataFrame:
+    """A selection's inspections per month, from a stored summary; they add up to its total."""
+    chosen = filter_facets(summary.where("section = 'month'"), year, boroughs, results)
+    return chosen.groupBy("month").agg(F.sum("inspections").alias("rows")).orderBy("month")

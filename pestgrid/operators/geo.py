@@ -52,6 +52,20 @@ def hottest_cells(df: DataFrame, groups: Sequence[str] = ("borough", "year"), k:
     return ranked.select(*groups, "rank", "lat_rounded", "lon_rounded", "rows")
 
 
+def yearly_trends(points: DataFrame, lo: int = 2009, hi: int = 2025, digits: int = 3) -> DataFrame:
+    """Per rounded cell: ``findings`` (rows), ``first_year``, ``last_year`` and ``slope``, the yearly change by a
+    least-squares line over all years from ``lo`` to ``hi``, a year without rows counting zero.
+
+    ``points`` has ``latitude, longitude, year``. Around the middle year the slope needs only the sum of the
+    rows' years, so one aggregate gives it and absent years cost nothing."""
+    middle, years = (lo + hi) / 2, range(lo, hi + 1)
+    spread = float(sum((y - middle) ** 2 for y in years)) or 1.0
+    rows = round_coordinates(points.where(F.col("year").between(lo, hi)).dropna(subset=["latitude", "longitude"]), digits)
+    return rows.groupBy("lat_rounded", "lon_rounded").agg(
+        F.count(F.lit(1)).alias("findings"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        (F.round(F.sum(F.col("year") - middle) / spread, 4) + 0.0).alias("slope"))
+
+
 # The eight neighbours of a grid cell and the cell itself.
 NEIGHBOUR_OFFSETS = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
 

@@ -63,10 +63,12 @@ def curate(
     number of partition directories written.
     """
     carried = ("file_name", "line_no")
-    issues = check_columns(raw.select(*[c for c in raw.columns if c not in carried])) if check else []
-    # A missing or renamed column has been warned about; its values are null.
-    raw = raw.select(*[F.col(f.name) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA],
-                     *[c for c in raw.columns if c not in RAW_NAMES])
+    issues = check_columns(raw.select(*[f"`{c}`" for c in raw.columns if c not in carried])) if check else []
+    # Names match in any case, and with spaces as the CSV exports write them. A missing or renamed
+    # column has been warned about; its values are null.
+    found = {c.strip().lower().replace(" ", "_"): c for c in reversed(raw.columns)}
+    raw = raw.select(*[(F.col(f"`{found[f.name]}`") if f.name in found else F.lit(None).cast(f.dataType)).alias(f.name) for f in RAW_SCHEMA],
+                     *[c for c in raw.columns if c in carried])
     fmt = fmt or choose_date_format(raw)
     if fmt != "12-hour":
         log.warning("falling back to the date-only layout for the whole input")

@@ -18,6 +18,7 @@ from pestgrid.operators.analytics import month_counts
 from pestgrid.operators.geo import heat_points as heat_points_op
 from pestgrid.plans.curate import curated_inspections
 from pestgrid.plans.curated_sql import with_curated
+from pestgrid.sources.files import scan_curated, sink_parquet_flat
 
 
 def population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +68,19 @@ SELECT month, count(*) AS rows FROM sel GROUP BY month ORDER BY month""")
 def dashboard_selection(spark: SparkSession, data_dir: str, year: int | None = None,
                         boroughs: Sequence[str] | None = None,
                         results: Sequence[str] | None = None) -> DataFrame:
+    """One selection's figures over the ``inspections`` table, see :func:`selection_figures`."""
+    return selection_figures(population(spark, data_dir), year, boroughs, results)
+
+
+def stored_population(spark: SparkSession, curated_path: str) -> DataFrame:
+    """The dashboard population of a stored curated dataset; a year or borough picked later prunes its partitions."""
+    return FA.dashboard_population(scan_curated(spark, curated_path))
+
+
+def selection_figures(pop: DataFrame, year: int | None = None, boroughs: Sequence[str] | None = None,
+                      results: Sequence[str] | None = None) -> DataFrame:
     """One selection's figures stacked as ``section, key, latitude, longitude, n``:
     options per facet, the total, counts per month and weighted points."""
-    pop = population(spark, data_dir)
     opts = FA.facet_options(pop).select(
         F.concat(F.col("facet"), F.lit("_option")).alias("section"), F.col("value").alias("key"),
         F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
@@ -118,3 +129,20 @@ def dashboard_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DASHBOARD_POPULATION_SQL = with_curated(_POP + "\nSELECT * FROM pop")
+
+
+def write_summary(spark: SparkSession, curated_path: str, output: str) -> None:
+    """Summarise the stored curated dataset at ``curated_path`` for the dashboard and replace the dataset at ``output``."""
+    sink_parquet_flat(FA.summarise(scan_curated(spark, curated_path)), output)
+
+
+def empty_dashboard_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, borough and result options that hold no inspections together, to warn users before they choose them."""
+    return FA.empty_combinations(population(spark, data_dir))
+
+
+EMPTY_DASHBOARD_SELECTIONS_SQL = with_curated(_POP + """
+SELECT y.year, b.borough, r.result
+FROM (SELECT DISTINCT year FROM pop) y, (SELECT DISTINCT borough FROM pop WHERE borough IS NOT NULL) b,
+     (SELECT DISTINCT result FROM pop WHERE result IS NOT NULL) r
+WHERE NOT EXISTS (SELECT 1 FROM pop p WHERE p.year = y.year AND p.borough = b.borough AND p.result = r.result)""")

@@ -79,6 +79,11 @@ def _numeric_coords(df: DataFrame) -> DataFrame:
         coerce_number("LONGITUDE", "double").alias("longitude"))
 
 
+def hot_cell_trends(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Where rat findings rise or fall over the years: per heat-map cell of the geo-clean CSV at ``csv_path``."""
+    return G.yearly_trends(_numeric_coords(scan_csv_text(spark, csv_path).where(A.rat_flag("RESULT"))), 2009, REPORT_LAST_YEAR)
+
+
 def density_grid_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geo-clean records per year and 0.001-degree cell."""
     return G.density_grid(_numeric_coords(geo_clean_rows(spark, data_dir)), 3, ["year"])

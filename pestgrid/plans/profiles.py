@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pestgrid.functions.timeparse import parse_timestamp_12h
+from pestgrid.functions.timeparse import parse_date, parse_timestamp_12h
 from pestgrid.operators import profiling as P
 from pestgrid.operators.cleaning import choose_date_format, parse_times, parse_times_by_rule
-from pestgrid.plans.curated_sql import parsed_cte, ts12
+from pestgrid.plans.curated_sql import parsed_cte, ts12, tsd
 from pestgrid.schema import DEDUP_KEY, NUMERIC_COLUMNS, RAW_NAMES, TICKET
 from pestgrid.sources.tables import read_table
 
@@ -169,3 +169,12 @@ SELECT (SELECT count(*) FROM inspections) AS rows,
                               WHERE inspection_ts IS NOT NULL)) AS curated_rows,
        (SELECT count(*) FROM parsed WHERE inspection_ts IS NOT NULL AND job_ticket_or_work_order_id IS NULL)
          AS null_ticket_rows"""
+
+
+def parse_inspection_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older export's inspection text as a calendar date; anything but a real ``MM/dd/yyyy`` date is null."""
+    return _raw(spark, data_dir, "legacy_inspections").select("job_id", "inspection_date", parse_date("inspection_date").alias("inspection_day"))
+
+
+PARSE_INSPECTION_DATES_SQL = (
+    f"SELECT job_id, inspection_date, CAST({tsd('inspection_date')} AS DATE) AS inspection_day FROM legacy_inspections")

@@ -126,8 +126,8 @@ def bind_by_header(lines: DataFrame, names: list[str] = CSV_NAMES) -> DataFrame:
     Output columns are ``names`` plus ``file_name`` and ``line_no``. One aggregate
     over the headers finds the widest, so a named column counts at any position."""
     width = header_lines(lines).agg(F.max(field_count("header"))).first()[0] or 1
-    heads = header_lines(lines).select(
-        "file_name", F.transform(F.split("header", ",", -1), lambda x: F.lower(F.trim(x))).alias("_names"))
+    heads = with_fields(header_lines(lines), "header", width).select(
+        "file_name", F.array(*[F.lower(F.trim(f"f{i}")) for i in range(width)]).alias("_names"))
     recs = (with_fields(record_lines(lines), width=width).join(heads, "file_name", "left")
             .select("file_name", "line_no", "_names",
                     F.array(*[F.col(f"f{i}") for i in range(width)]).alias("_f")))

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from pestgrid.functions.columns import coerce_number
 from pestgrid.schema import RAW_SCHEMA, STORED_CURATED_SCHEMA
 
 CSV_READ_OPTIONS = {
@@ -38,11 +41,15 @@ def scan_csv_typed(
 ) -> DataFrame:
     """Headered CSV bound by position to a fixed schema; bad numbers become null,
     short rows are padded with nulls and extra fields dropped. ``strict`` makes
-    the reader check the header names against the schema instead."""
-    reader = spark.read.options(**CSV_READ_OPTIONS).schema(schema)
+    the reader check the header names against the schema instead.
+
+    Whole and double numbers are read as text first: the CSV reader itself takes ``1.5d`` for a number."""
+    numbers = {f.name: f.dataType.simpleString() for f in schema if f.dataType.simpleString() in ("int", "double")}
+    as_text = StructType([StructField(f.name, StringType() if f.name in numbers else f.dataType) for f in schema])
+    reader = spark.read.options(**CSV_READ_OPTIONS).schema(as_text)
     if strict:
         reader = reader.option("enforceSchema", "false")
-    return reader.csv(path)
+    return reader.csv(path).withColumns({c: coerce_number(F.col(f"`{c}`"), kind) for c, kind in numbers.items()})
 
 
 def scan_csv_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -72,8 +79,15 @@ def scan_curated(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_parquet_glob(spark: SparkSession, base: str, pattern: str = "*/*") -> DataFrame:
-    """Partition directories of ``base`` matching ``pattern``, keeping partition columns."""
-    return spark.read.option("basePath", base).parquet(f"{base.rstrip('/')}/{pattern}")
+    """Partition directories of ``base`` matching ``pattern``, keeping partition columns.
+
+    A curated dataset without any partition gives no rows."""
+    try:
+        return spark.read.option("basePath", base).parquet(f"{base.rstrip('/')}/{pattern}")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return scan_curated(spark, base)
 
 
 def register_external_table(

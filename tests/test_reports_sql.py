@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import compare
-from pestgrid.plans import catalog, dashboard, export_files, exports, feed, geo_clean, maps, profiles, reports
+from pestgrid.plans import catalog, dashboard, export_files, exports, feed, geo_clean, history, maps, profiles, reports
 
 CASES = [
     (catalog, "temporal_trends"), (catalog, "borough_hotspots"),
@@ -33,7 +33,8 @@ CASES = [
     (geo_clean, "borough_counts"), (geo_clean, "borough_result_counts"), (geo_clean, "density_grid_by_year"),
     (geo_clean, "year_heat_grid"), (geo_clean, "top_zip_codes"), (geo_clean, "geo_yearly_counts"),
     (maps, "approx_top_zip_codes"), (dashboard, "dashboard_population"), (reports, "ticket_followup_summary"),
-    (reports, "repeat_rat_properties"),
+    (reports, "repeat_rat_properties"), (dashboard, "empty_dashboard_selections"), (profiles, "parse_inspection_dates"),
+    (history, "inspection_master_history"),
 ]
 ORDERED = {"temporal_trends", "borough_hotspots", "yearly_counts", "nta_hotspots",
            "council_district_hotspots", "monthly_trend_zero_filled", "selection_month_counts",

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from pestgrid.llm import repeated_passages as rp
 
 
@@ -33,20 +35,21 @@ def test_matches_brute_force(spark):
 
 
 def test_copies_of_a_text_are_indexed_once(spark, monkeypatch):
-    gathered = []
-    whole = rp._repeated
+    sent = []
+    whole = rp._repeating
 
-    def watched(*args):
-        gathered.append(whole(*args))
-        return gathered[-1]
+    def watched(packed, width):
+        sent.append((packed, width))
+        return whole(packed, width)
 
-    monkeypatch.setattr(rp, "_repeated", watched)
+    monkeypatch.setattr(rp, "_repeating", watched)
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(i, text) for i in range(500)] + [(500, f"{text} once")], "n int, text string")
     got = {r.n: (r.n_words, r.n_removed) for r in rp.remove_repeats(docs, ["n"]).collect()}
     assert got == {i: (60, 60) for i in range(500)} | {500: (61, 60)}
-    for places in gathered:  # a place is listed once, however many copies there are
-        assert all(len(r.places) == len(set(r.places)) for r in places.collect())
+    for packed, width in sent:  # each of two texts sends a hash twice at most, however many copies there are
+        hashes = [h for r in packed.collect() for h in np.frombuffer(r.probes, width)]
+        assert len(hashes) and max(Counter(hashes).values()) <= 4
 
 
 def test_report_over_documents(spark, sf0001):

@@ -27,10 +27,14 @@ BLOCK_BYTES = 2048
 BYTES_PER_NAT = 2.0
 #: Texts whose winner is less likely than this are rejected.
 LEAST_SCORE = 0.5
+#: So are texts where the runner-up needs less than this share of bytes on top: random letters and
+#: mixed languages compress about equally badly with every dictionary, however long they are.
+LEAST_MARGIN = 0.04
 LEVEL = 6
 
 #: A word said many times in a row compresses to nothing in any language: it counts once.
-REPEATS = re.compile(r"(\S+\s)\1+")
+#: Matches begin with a word, so a long text without spaces is read once.
+REPEATS = re.compile(r"(?<!\S)(\S+\s)\1+")
 
 
 def _plain(text: str) -> str:
@@ -76,41 +80,48 @@ def _sizes(texts: pd.Series, dictionaries: dict[str, bytes]) -> pd.DataFrame:
 
 
 def classifier(dictionaries: dict[str, bytes]):
-    """A column function from a text to ``struct<lang, score>``."""
+    """A column function from a text to ``struct<lang, score, margin>``."""
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, margin double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         import numpy as np
 
         langs = np.array(list(dictionaries), dtype=object)
         for texts in batches:
-            out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0}, index=texts.index)
+            out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "margin": 0.0}, index=texts.index)
             known = texts.notna()
             if known.any():
                 sizes = _sizes(texts[known], dictionaries).to_numpy()
                 odds = np.exp((sizes.min(axis=1, keepdims=True) - sizes) / BYTES_PER_NAT)
                 out.loc[known, "lang"] = langs[sizes.argmin(axis=1)]
                 out.loc[known, "score"] = 1.0 / odds.sum(axis=1)
+                if len(langs) > 1:
+                    best, second = np.partition(sizes, 1, axis=1)[:, :2].T
+                    out.loc[known, "margin"] = (second - best) / best
+                else:
+                    out.loc[known, "margin"] = 1.0
             yield out
 
     return predict
 
 
 def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:
-    """``struct<lang, score>`` of a text: the best language and how clearly it wins (0 to 1).
+    """``struct<lang, score, margin>`` of a text: the best language, how clearly it wins (0 to 1), and the
+    share of bytes that the second best needs on top.
 
     Null and letterless texts, and all texts if there is no dictionary, are ``und``
     with score 0. Equal sizes go to the language with most training texts."""
     if not dictionaries:
-        return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("margin"))
     # Letterless texts become null before they reach Python.
     return classifier(dictionaries)(F.when(text.rlike(r"\p{L}"), text))
 
 
 def keep_identified(documents: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     """The documents whose language is clear, all columns unchanged."""
-    found = documents.withColumn("_found", identify(F.col("text"), dictionaries))
-    return found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE)).drop("_found")
+    found = documents.select(F.struct("*").alias("document"), identify(F.col("text"), dictionaries).alias("found"))
+    clear = (F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= LEAST_SCORE) & (F.col("found.margin") >= LEAST_MARGIN)
+    return found.where(clear).select("document.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

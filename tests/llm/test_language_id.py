@@ -1,5 +1,8 @@
 """Language identification: held-out accuracy and odd rows."""
 
+import random
+import time
+
 from pyspark.sql import functions as F
 
 from pestgrid.llm import language_id
@@ -25,3 +28,21 @@ def test_odd_rows(spark):
     assert found == {1: "es", 2: "und", 3: "und", 4: "und", 5: "en"}
     assert {r._lang for r in language_id.keep_identified(docs, dictionaries).collect()} == {1, 5}
     assert language_id.train(labelled.limit(0)) == {} and language_id.keep_identified(docs, {}).count() == 0
+
+
+def test_filter_keeps_clean_texts_and_drops_random_letters(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and length(text) > 200")
+    fit = documents.where("doc_id % 3 != 0")
+    rng = random.Random(2)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(n))
+    noise = spark.createDataFrame([(letters(n), 1) for n in (60, 300, 3000) for _ in range(40)], "text string, _found int")
+    dictionaries = language_id.train(fit)
+    assert language_id.keep_identified(noise, dictionaries).count() <= 6
+    held = documents.where("doc_id % 3 = 0")
+    assert language_id.keep_identified(held, dictionaries).count() >= 0.98 * held.count()
+
+
+def test_long_text_without_spaces_takes_linear_time():
+    start = time.time()
+    assert len(language_id._plain("aB" * 1_000_000)) == 2_000_000 and len(language_id._plain("so so " * 300_000)) == 3
+    assert time.time() - start < 10

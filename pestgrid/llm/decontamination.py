@@ -60,20 +60,21 @@ def find_contamination(documents: DataFrame, items: DataFrame, keys: list[str],
     worded = (documents.select(*held, words_of(F.col("text")).alias("words"))
               .withColumn("row", F.monotonically_increasing_id())
               .withColumn("n_words", F.size("words")))
-    # The first entry stands for the document itself, so that one without a match keeps its row.
-    probes = [F.array("row")]
+    # The first entry stands for the document itself, so that one without a match keeps its row. Only a
+    # window's own words travel with it, so the work grows with a text's length and not with its square.
+    probes = ["array(cast(array() as array<string>))"]
     segment_start, starts = F.lit(1), F.lit(0)
     for n in lengths:
-        probes.append(F.expr(
-            f"if(n_words >= {n}, transform(sequence(1, greatest(n_words - {n - 1}, 1)), i -> xxhash64(slice(words, i, {n}))), "
-            "cast(array() as array<bigint>))"))
+        probes.append(f"if(n_words >= {n}, transform(sequence(1, greatest(n_words - {n - 1}, 1)), i -> slice(words, i, {n})), "
+                      "cast(array() as array<array<string>>))")
         starts = F.when(F.col("gram_len") == n, segment_start).otherwise(starts)
         segment_start = segment_start + F.greatest(F.col("n_words") - (n - 1), F.lit(0))
-    looked_up = worded.select("*", F.posexplode(F.concat(*probes)).alias("at", "gram_hash"))
+    looked_up = (worded.select("row", *[f"key_{i}" for i in range(len(keys))], "n_words", F.posexplode(F.expr(f"concat({', '.join(probes)})")).alias("at", "own"))
+                 .withColumn("gram_hash", F.xxhash64("own")))
     if sum(by_length.values()) <= BROADCAST_WINDOWS:
         grams = F.broadcast(grams)
     start = F.col("at") - starts
-    is_hit = F.coalesce((F.col("at") > 0) & F.expr("gram = slice(words, start + 1, gram_len)"), F.lit(False))
+    is_hit = F.coalesce((F.col("at") > 0) & (F.col("gram") == F.col("own")), F.lit(False))
     matched = (looked_up.join(grams, "gram_hash", "left")
                .where((F.col("at") == 0) | F.col("gram").isNotNull())
                .withColumn("start", F.when(F.col("at") > 0, start).otherwise(0))
@@ -97,11 +98,11 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, window: int = WIND
     """The documents without the contaminated ones, all columns unchanged.
 
     The verdict depends on the text alone, so it travels back by the text's digest."""
-    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
-    keyed = documents.select("text", digest.alias("text_digest"))
+    digest = lambda text: F.sha2(F.coalesce(text, F.lit("")), 256)
+    keyed = documents.select("text", digest(F.col("text")).alias("text_digest"))
     dirty = (find_contamination(keyed, items, ["text_digest"], window)
-             .where("contaminated").select("text_digest").distinct())
-    return documents.join(dirty, digest == F.col("text_digest"), "left_anti")
+             .where("contaminated").select("text_digest").distinct().alias("dirty"))
+    return documents.alias("document").join(dirty, digest(F.col("document.text")) == F.col("dirty.text_digest"), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

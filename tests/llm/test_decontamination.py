@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from pestgrid.llm import decontamination as dc
 
@@ -57,6 +58,20 @@ def test_empty_tables_and_dropping(spark):
     assert sorted(r.doc_id for r in dc.drop_contaminated(docs, bench).collect()) == [2, 2]
 
 
+def test_long_texts_take_linear_time_and_own_columns_stay(spark):
+    bench = spark.createDataFrame([(7, "w1 w2 w3 w4 w5 w6 w7 w8 w9 w10 w11 w12 w13")], "item_id long, text string")
+
+    def seconds(n):
+        docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(n)))], "text_digest int, text string")
+        start = time.time()
+        assert dc.find_contamination(docs, bench, ["text_digest"]).first().n_hit == 13
+        assert dc.drop_contaminated(docs, bench).columns == ["text_digest", "text"] and dc.drop_contaminated(docs, bench).count() == 1
+        return time.time() - start
+
+    seconds(1000)
+    assert seconds(400_000) < 3 * seconds(200_000) < 60
+
+
 def test_report_over_documents(spark, sf0001):
     rows = dc.benchmark_contamination(spark, sf0001).collect()
     bench = [tuple(r) for r in spark.read.parquet(f"{sf0001}/benchmark.parquet").select("item_id", "text").collect()]

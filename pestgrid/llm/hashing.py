@@ -90,7 +90,8 @@ class Words:
         return at, ranges(self.hash, at, at + n)
 
 
-def split(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = WHITE_SPACE, fold: bool = False) -> Iterator[Words]:
+def split(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = WHITE_SPACE, fold: bool = False,
+          slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
     """Words of a text column, a slice of whole rows at a time; null is an empty text.
 
     ``fold`` lower-cases A-Z."""
@@ -103,7 +104,7 @@ def split(texts: pa.Array | pa.ChunkedArray, separators: np.ndarray = WHITE_SPAC
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8) if texts.buffers()[2] else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(texts):
-        upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+        upto = max(row + 1, int(np.searchsorted(offsets, offsets[row] + slice_bytes, side="right")) - 1)
         upto = min(upto, len(texts))
         yield _words(data[offsets[row]:offsets[upto]], offsets[row:upto + 1] - offsets[row], separators, fold, row)
         row = upto

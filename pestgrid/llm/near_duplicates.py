@@ -33,6 +33,8 @@ BANDS, BAND_SIZE = 32, 4
 COMPONENTS = BANDS * BAND_SIZE
 #: Counters that tell rare shingles from frequent ones. Shingles that share one only cost time.
 COUNTERS = 1 << 20
+#: Bytes of text signed or compared at a time: the numbers beside them take some hundred times as much.
+SLICE_BYTES = 1 << 20
 #: Members of a group that all others are compared with in the first round, and the growth from round to round.
 PIVOTS = 32
 
@@ -99,7 +101,7 @@ def signatures(row: np.ndarray, shingles: np.ndarray, counts: np.ndarray, rows:
 
 def bag_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Shingles and counts of every text of a column, in order."""
-    for words in hashing.split(texts):
+    for words in hashing.split(texts, slice_bytes=SLICE_BYTES):
         row, shingle, n = bags(words)
         border = np.searchsorted(row, np.arange(len(words.counts) + 1))
         for first, end in zip(border[:-1], border[1:], strict=True):
@@ -110,7 +112,7 @@ def banded(texts: DataFrame) -> DataFrame:
     """``text_id`` and the hashes of the signature's ``bands``, for the texts that have words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in hashing.split(batch.column(1)):
+            for words in hashing.split(batch.column(1), slice_bytes=SLICE_BYTES):
                 worded = np.flatnonzero(words.counts)
                 signed = signatures(*bags(words), len(words.counts))[worded].ravel()
                 start = np.arange(0, len(signed), BAND_SIZE)
@@ -174,7 +176,7 @@ def rarest(texts: DataFrame) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for words in hashing.split(batch.column(0)):
+            for words in hashing.split(batch.column(0), slice_bytes=SLICE_BYTES):
                 n += np.bincount((_elements(words)[1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(n)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], ["counter", "n"])
@@ -186,7 +188,7 @@ def rarest(texts: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in hashing.split(batch.column(1)):
+            for words in hashing.split(batch.column(1), slice_bytes=SLICE_BYTES):
                 row, element = _elements(words)
                 order = np.lexsort((element, frequency.value[(element % np.uint64(COUNTERS)).astype(np.int64)], row))
                 row, element = row[order], element[order]
@@ -291,6 +293,8 @@ def keep_one_each(documents: DataFrame) -> DataFrame:
     classed = classify(documents.select("doc_id", "text")).select(
         "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"), "class_id")
     chosen = (classed.groupBy("class_id").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), "digest")).alias("best"))
-              .select(F.col("best.id").alias("_id"), F.col("best.digest").alias("_digest")))
-    is_best = (F.coalesce("doc_id", F.lit(2**63 - 1)) == F.col("_id")) & (F.md5(F.coalesce("text", F.lit(""))) == F.col("_digest"))
-    return documents.join(chosen, is_best, "left_semi").dropDuplicates(["doc_id", "text"])
+              .select("best.*").alias("chosen"))
+    own = documents.alias("document")
+    is_best = ((F.coalesce("document.doc_id", F.lit(2**63 - 1)) == F.col("chosen.id"))
+               & (F.md5(F.coalesce("document.text", F.lit(""))) == F.col("chosen.digest")))
+    return own.join(chosen, is_best, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -116,7 +116,9 @@ def banded(texts: DataFrame) -> DataFrame:
                 worded = np.flatnonzero(words.counts)
                 signed = signatures(*bags(words), len(words.counts))[worded].ravel()
                 start = np.arange(0, len(signed), BAND_SIZE)
-                bands = hashing.ranges(signed, start, start + BAND_SIZE).view(np.int64)
+                # Values of different bands must not meet.
+                place = np.tile(np.arange(BANDS, dtype=np.uint64), len(worded))
+                bands = hashing.mixed(hashing.ranges(signed, start, start + BAND_SIZE) + place).view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32)), pa.array(bands))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(words.row + worded)), lists], ["text_id", "bands"])
 
@@ -140,11 +142,18 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(verify, "a binary, b binary"))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows written to the shared folder and read back: compressed, and no lost executor repeats earlier steps."""
+    path = fresh_dir(rows.sparkSession, "near-duplicates")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _components(links: DataFrame) -> DataFrame:
     """``text_id`` and ``class`` (its lowest linked text) for every linked text: hooking and
     pointer jumping, in rounds that grow with the logarithm of a class's diameter."""
-    both = links.union(links.select("b", "a")).toDF("text_id", "other").distinct().checkpoint()
-    label = both.groupBy("text_id").agg(F.least("text_id", F.min("other")).alias("class")).checkpoint()
+    both = _stored(links.union(links.select("b", "a")).toDF("text_id", "other").distinct())
+    label = _stored(both.groupBy("text_id").agg(F.least("text_id", F.min("other")).alias("class")))
     while True:
         seen = label.select(F.col("text_id").alias("other"), F.col("class").alias("seen"))
         hooked = both.join(seen, "other").groupBy("text_id").agg(F.min("seen").alias("near"))
@@ -153,7 +162,7 @@ def _components(links: DataFrame) -> DataFrame:
                 .union(hooked).groupBy("text_id").agg(F.min("near").alias("near")))
         lower = label.join(told, "text_id", "left").select("text_id", F.least("class", "near").alias("class"), F.col("class").alias("was"))
         jump = lower.select(F.col("text_id").alias("class"), F.col("class").alias("root"))
-        new = lower.join(jump, "class", "left").select("text_id", F.coalesce("root", "class").alias("class"), "was").checkpoint()
+        new = _stored(lower.join(jump, "class", "left").select("text_id", F.coalesce("root", "class").alias("class"), "was"))
         if new.where("class != was").isEmpty():
             return new.select("text_id", "class")
         label = new.drop("was")
@@ -207,7 +216,7 @@ def _join_classes(links: DataFrame, texts: DataFrame) -> DataFrame:
 
     In each round some members of every group (pivots) are compared with all members of other
     classes. Their number grows until a group is one class or all its members were pivots."""
-    groups = rarest(texts).checkpoint()
+    groups = _stored(rarest(texts))
     near = F.col("place") <= (1 - SIMILAR) / (1 + SIMILAR) * F.col("size") + 1e-6
     # If the key is the first element that two bags share, they share no more than what follows it in either.
     common = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
@@ -219,17 +228,17 @@ def _join_classes(links: DataFrame, texts: DataFrame) -> DataFrame:
                  .where("low != high and any").select("key", "n"))
         if compared is not None:  # groups that were compared in full are done
             still = still.where(F.col("n") > compared)
-        groups = classed.drop("class").join(still.select("key"), "key", "left_semi").checkpoint()
+        groups = _stored(classed.drop("class").join(still.select("key"), "key", "left_semi"))
         if groups.isEmpty():
             return classes
-        members = classed.join(still, "key").checkpoint()
+        members = _stored(classed.join(still, "key"))
         # The same texts are pivots in all their groups, so that few pairs come up twice.
         chance = F.shiftrightunsigned(F.xxhash64("text_id"), 11) / float(2**53)
         side = lambda rows, x: rows.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("text_id", "class", "size", "place")])
         pairs = (side(members.where(chance * F.col("n") < pivots), "a").join(side(members, "b"), "key")
                  .where("class_a != class_b").where(common >= SIMILAR * (F.col("size_a") + F.col("size_b") - common) - 1e-6)
                  .select(F.least("text_id_a", "text_id_b").alias("a"), F.greatest("text_id_a", "text_id_b").alias("b")).distinct())
-        found = similar(pairs, texts).checkpoint()
+        found = _stored(similar(pairs, texts))
         if not found.isEmpty():
             links = links.union(found)
             classes = _components(links)
@@ -242,25 +251,23 @@ def text_classes(texts: DataFrame) -> DataFrame:
 
     A band's members are compared with the one that meets most others over all bands: the
     original among its edited copies. Only bands that stay divided need more."""
-    members = banded(texts).select("text_id", F.posexplode("bands").alias("band", "value")).checkpoint()
+    members = _stored(banded(texts)).select("text_id", F.explode("bands").alias("value"))
     # Most bands hold one text and end here.
-    shared = members.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
-    open_bands = members.join(shared, ["band", "value"]).checkpoint()
-    # Only texts in a shared band are read again; they are kept once, compressed.
-    met = open_bands.groupBy("text_id").agg(F.sum("n").alias("met")).checkpoint()
-    path = fresh_dir(texts.sparkSession, "near-duplicates")
-    texts.join(met, "text_id", "left_semi").dropDuplicates(["text_id"]).write.parquet(path)
-    candidates = texts.sparkSession.read.schema("text_id binary, text string").parquet(path)
-    leaders = (open_bands.join(met, "text_id").groupBy("band", "value").agg(F.max(F.struct("met", "text_id")).alias("best"))
-               .select("band", "value", F.col("best.text_id").alias("leader")))
-    led = open_bands.join(leaders, ["band", "value"]).checkpoint()
+    shared = members.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    open_bands = _stored(members.join(shared, "value"))
+    # Only texts in a shared band are read again.
+    met = _stored(open_bands.groupBy("text_id").agg(F.sum("n").alias("met")))
+    candidates = _stored(texts.join(met, "text_id", "left_semi").dropDuplicates(["text_id"]))
+    leaders = (open_bands.join(met, "text_id").groupBy("value").agg(F.max(F.struct("met", "text_id")).alias("best"))
+               .select("value", F.col("best.text_id").alias("leader")))
+    led = _stored(open_bands.join(leaders, "value"))
     pairs = led.where("text_id != leader").select(F.col("leader").alias("a"), F.col("text_id").alias("b")).distinct()
-    links = similar(pairs, candidates).checkpoint()
+    links = _stored(similar(pairs, candidates))
     classes = _components(links)
     # In a band of two all pairs were compared.
     divided = (led.where("n > 2").join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
-               .groupBy("band", "value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high"))
-    apart = led.join(divided, ["band", "value"], "left_semi").select("text_id").distinct().checkpoint()
+               .groupBy("value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high"))
+    apart = _stored(led.join(divided, "value", "left_semi").select("text_id").distinct())
     if apart.isEmpty():
         return classes
     return _join_classes(links, candidates.join(apart, "text_id", "left_semi"))

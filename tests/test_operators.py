@@ -16,7 +16,7 @@ from pestgrid.operators import geo as G
 from pestgrid.operators import profiling as P
 from pestgrid.operators.cleaning import as_read_back, choose_date_format, curate_frame, dedup_by_key
 from pestgrid.schema import RAW_SCHEMA
-from pestgrid.streaming.tables import BatchLog, VersionedTable
+from pestgrid.streaming.batches import latest, read_batches, write_batch
 
 
 def _raw(spark, rows):
@@ -138,36 +138,16 @@ def test_heavy_hitters_and_sample(spark):
     assert s1 == s2 and abs(len(s1) - 2000) < 4 * math.sqrt(20000 * 0.1 * 0.9)
 
 
-def test_result_tables_replay_a_batch_idempotently(spark, scratch_dir):
-    schema = "k string, n long"
-    log = BatchLog(spark, os.path.join(scratch_dir, "log"), spark.createDataFrame([], schema).schema)
-    log.write(spark.createDataFrame([("a", 1), ("b", 5)], schema), 0)
-    log.write(spark.createDataFrame([("a", 3)], schema), 1)
-    log.write(spark.createDataFrame([("a", 3)], schema), 1)   # replay of batch 1
-    best = {r.k: r.n for r in log.best_per_key(["k"], [F.col("n").desc()]).collect()}
-    assert best == {"a": 3, "b": 5} and log.read().count() == 3
-    vt = VersionedTable(spark, os.path.join(scratch_dir, "vt"), spark.createDataFrame([], schema).schema)
-    vt.add_counts(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0, ["k"], ["n"], drop_empty="n")
-    for _ in range(2):   # batch 1 applied twice
-        vt.add_counts(spark.createDataFrame([("a", 2), ("b", -1)], schema), 1, ["k"], ["n"], drop_empty="n")
-    assert {r.k: r.n for r in vt.read().collect()} == {"a": 3}
-
-
-def test_batch_log_snapshots_keep_the_merged_state(spark, scratch_dir):
-    schema = spark.createDataFrame([], "k string, v long, arrived long").schema
-    log = BatchLog(spark, os.path.join(scratch_dir, "log"), schema, compact_every=2)
-    first = [F.col("arrived").asc()]
-    batches = [[("a", 1, 5), ("b", 1, 9)], [("a", 2, 3)], [("b", 3, 1), ("c", 1, 7)], [("a", 4, 8)],
-               [("c", 5, 2)]]
+def test_a_repeated_batch_replaces_its_own_rows(spark, scratch_dir):
+    schema = "k string, part string, n long"
+    out = os.path.join(scratch_dir, "batches")
+    batches = [[("a", "x", 1), ("b", "x", 5), (None, None, 2)], [("a", "y", 3)], [], [("a", "y", 3), (None, "x", 4)]]
     for i, rows in enumerate(batches):
-        for _ in range(2 if i == 1 else 1):   # batch 1 is replayed, compaction included
-            log.write(spark.createDataFrame(rows, schema), i)
-            log.compact(i, ["k"], first)
-    snaps = os.listdir(os.path.join(scratch_dir, "log_snapshots"))
-    assert sorted(s for s in snaps if s.startswith("upto=")) == ["upto=1", "upto=3"]
-    got = {r.k: r.v for r in log.best_per_key(["k"], first).collect()}
-    assert got == {"a": 2, "b": 3, "c": 5}
-    assert log.read().count() == 4   # the snapshot up to batch 3 (three keys) and batch 4
+        for _ in range(2 if i == 1 else 1):
+            write_batch(spark.createDataFrame(rows, schema), out, i, ["part"])
+    stored = read_batches(spark, out, spark.createDataFrame([], schema).schema)
+    assert stored.count() == 6
+    assert {r.k: (r.part, r.n) for r in latest(stored, ["k"]).collect()} == {"a": ("y", 3), "b": ("x", 5), None: ("x", 4)}
 
 
 def test_default_year_selection_on_empty_population(spark):
@@ -194,8 +174,7 @@ def test_per_file_rule_counts_repeated_headers_with_or_without_line_numbers(spar
     rows = [("f.csv", i + 1, line) for i, line in enumerate([header] + body)]
     numbered = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     a = {r.job_id for r in curate_files(numbered).collect()}
-    b = {r.job_id for r in curate_files(numbered.withColumn("line_no", F.lit(None).cast("int")),
-                                        numbered=False).collect()}
+    b = {r.job_id for r in curate_files(numbered.withColumn("line_no", F.lit(None).cast("int"))).collect()}
     assert a == b == {"J0", "J1", "J2", "J3"}
 
 

@@ -112,15 +112,22 @@ def test_continuous_trigger_returns_a_running_query(spark, sf001, scratch_dir):
     compare(J.merged_feed_report(spark, out), FD.FEED_UPSERT_MERGE_SQL, sf001)
 
 
-def test_snapshots_during_a_long_stream(spark, sf001, scratch_dir, monkeypatch):
-    monkeypatch.setattr(J, "COMPACT_EVERY", 2)
-    pieces = _land(spark, sf001, scratch_dir, 6, "job_id")
-    watched = os.path.join(scratch_dir, "watched")
-    _copy_files(pieces, watched)
-    out, ck = os.path.join(scratch_dir, "curated"), os.path.join(scratch_dir, "ck_c")
-    J.curate_feed(spark, watched, out, ck, max_files_per_trigger=1)
-    assert any(n.startswith("upto=") for n in os.listdir(out + "_snapshots"))
-    compare(J.curated_feed_report(spark, out), FD.STREAM_CURATE_FEED_SQL, sf001)
-    out, ck = os.path.join(scratch_dir, "health"), os.path.join(scratch_dir, "ck_h")
-    J.feed_health(spark, watched, out, ck, max_files_per_trigger=1)
-    compare(J.feed_health_report(spark, out), FD.STREAM_FEED_HEALTH_SQL, sf001)
+def test_date_layout_is_decided_over_the_whole_file(spark, scratch_dir):
+    """Made-up export file in two parts: alone, the first would be read as 12-hour times
+    and the second as dates; together nine of ten records are dates."""
+    def record(k, date):
+        return ",".join(["Initial", f"PT{k}", f"J{k}"] + [""] * 12 + ["Bronx", date] + [""] * 8)
+
+    lines = [("f.csv", 1, "header")] + [("f.csv", k + 2, record(k, "03/09/2020 01:00:00 PM" if k == 0 else f"03/0{k}/2020"))
+                                        for k in range(10)]
+    schema = "file_name string, line_no int, line string"
+    for name, order in (("forward", (lines[:4], lines[4:])), ("backward", (lines[4:], lines[:4]))):
+        root = os.path.join(scratch_dir, name)
+        watched, out, ck = (os.path.join(root, x) for x in ("watched", "out", "ck"))
+        for i, part in enumerate(order):
+            path = os.path.join(root, f"part_{i}")
+            spark.createDataFrame(part, schema).coalesce(1).write.parquet(path)
+            _copy_files([path], watched)
+            J.curate_landed_exports(spark, watched, out, ck)
+        got = sorted(r.job_id for r in J.landed_exports_report(spark, out).collect())
+        assert got == [f"J{k}" for k in range(1, 10)]

@@ -60,19 +60,28 @@ def build_tree(records: DataFrame) -> Tree:
 
 def compare(one: Tree, other: Tree) -> DataFrame:
     """Records that differ: ``archive``, ``offset`` and ``state``: ``changed``, ``missing`` (only in
-    ``one``) or ``extra`` (only in ``other``). Equal replicas give no row."""
-    suspects = None
+    ``one``) or ``extra`` (only in ``other``). Equal replicas give no row.
+
+    The few nodes at fault of each level are stored before the next one is read. Where there
+    are none the audit ends, and record hashes are read only for the lowest ones."""
+    spark = one.nodes.sparkSession
+    path = fresh_dir(spark, "fixity-audit")
+    nodes = one.nodes.union(other.nodes)
+    at_fault = None
     for i in range(LEVELS, -1, -1):
-        sides = [tree.nodes.where(F.col("level") == i).drop("level") for tree in (one, other)]
-        if suspects is not None:
+        level = nodes.where(F.col("level") == i)
+        if at_fault is not None:
             parent = F.lit(0).cast("long") if i == LEVELS - 1 else F.floor(F.col("node") / FANOUT)
-            sides = [side.withColumn("parent", parent).join(suspects, ["archive", "parent"], "left_semi").drop("parent") for side in sides]
-        a, b = (side.withColumnRenamed("digest", f"digest_{x}") for side, x in zip(sides, "ab", strict=True))
-        suspects = (a.join(b, ["archive", "node"], "full").where(~F.col("digest_a").eqNullSafe(F.col("digest_b")))
-                    .select("archive", F.col("node").alias("parent")))
-    at_fault = suspects.withColumnRenamed("parent", "node")
-    records = [tree.leaves.join(at_fault, ["archive", "node"], "left_semi").groupBy("archive", "offset")
-               .agg(F.array_sort(F.collect_list(F.struct("digest", "copies"))).alias(f"found_{x}")) for tree, x in ((one, "a"), (other, "b"))]
-    return (records[0].join(records[1], ["archive", "offset"], "full").where(~F.col("found_a").eqNullSafe(F.col("found_b")))
-            .select("archive", "offset", F.when(F.col("found_b").isNull(), "missing").when(F.col("found_a").isNull(), "extra")
+            level = level.withColumn("parent", parent).join(at_fault.withColumnRenamed("node", "parent"), ["archive", "parent"], "left_semi")
+        # Each replica has a node once: it is alone, or the two digests differ.
+        differ = (F.count("*") == 1) | (F.min("digest") != F.max("digest"))
+        level.groupBy("archive", "node").agg(differ.alias("differ")).where("differ").drop("differ").write.parquet(f"{path}/{i}")
+        at_fault = spark.read.schema("archive string, node bigint").parquet(f"{path}/{i}")
+        if at_fault.isEmpty():
+            return spark.createDataFrame([], "archive string, offset bigint, state string")
+    records = one.leaves.withColumn("other", F.lit(False)).union(other.leaves.withColumn("other", F.lit(True)))
+    found = lambda side: F.array_sort(F.collect_list(F.when(side, F.struct("digest", "copies"))))
+    return (records.join(at_fault, ["archive", "node"], "left_semi").groupBy("archive", "offset")
+            .agg(found(~F.col("other")).alias("found_a"), found(F.col("other")).alias("found_b")).where("found_a != found_b")
+            .select("archive", "offset", F.when(F.size("found_b") == 0, "missing").when(F.size("found_a") == 0, "extra")
                     .otherwise("changed").alias("state")))

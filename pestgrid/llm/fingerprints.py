@@ -23,7 +23,7 @@ BITS = 128
 RADIUS = 3
 #: Rows next to each other in an order by id are handled in groups of about this many ...
 GROUP_ROWS = 4096
-#: ... or larger ones, so that the groups' first rows, which every task receives, stay this few.
+#: ... or larger ones, so that the groups' bounds and first rows, which every task receives, stay about this few.
 MOST_GROUPS = 100_000
 
 LANES = "4294967297"  # 2^32 + 1: the lowest bit of either half of a long
@@ -92,23 +92,38 @@ def count_near(fingerprints: DataFrame, queries: DataFrame, radius: int = RADIUS
             .select(F.col("q_hi").alias("hi"), F.col("q_lo").alias("lo"), "n_near"))
 
 
+def _grouped(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``group``, a number that rises with the long ``at``, for about ``GROUP_ROWS`` rows each.
+
+    The range of ``at`` is cut into equal parts, and a part that is still crowded is cut again, so
+    far-off values do not press the others into one group. Only equal values stay together."""
+    rows = rows.withColumn("group", F.lit(0).cast("long"))
+    share = max(GROUP_ROWS, rows.count() // MOST_GROUPS)
+    while True:
+        parts = F.when(F.col("low") < F.col("high"), F.ceil(F.col("n") / share)).otherwise(1)
+        cells = (rows.groupBy("group").agg(F.count("*").alias("n"), F.min("at").cast("double").alias("low"), F.max("at").cast("double").alias("high"))
+                 .withColumn("parts", F.when(F.col("n") > 2 * share, parts).otherwise(1)))
+        before = Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1)  # at most about twice MOST_GROUPS rows
+        cells = cells.withColumn("base", F.coalesce(F.sum("parts").over(before), F.lit(0))).drop("n").checkpoint()
+        if cells.where("parts > 1").isEmpty():
+            return rows
+        part = F.expr("if(parts = 1, 0, least(parts - 1, floor((at - low) / (high - low) * parts)))")
+        rows = (rows.join(F.broadcast(cells), "group").withColumn("group", (F.col("base") + part).cast("long"))
+                .drop("low", "high", "parts", "base"))
+
+
 def with_next(documents: DataFrame) -> DataFrame:
     """Each document beside the next in descending order of ``doc_id``; the first follows the last.
 
     Returns ``group``, ``doc_id``, ``text`` and ``next_text`` (null texts are empty). Null ids
-    come last; rows of equal id follow each other by the hash of their text.
+    come last, as the lowest long; rows of equal id follow each other by the hash of their text.
 
     Ranges of ids are groups that are ordered on their own, so the texts are shuffled
     once and never all sorted together; each group also receives the row that follows it."""
-    bounds = documents.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
-    low, high = (bounds["low"] or 0) - 1, bounds["high"] or 0
-    groups = max(1, min(MOST_GROUPS, bounds["n"] // GROUP_ROWS))
-    width = (high - low) // groups + 1
-    at = F.coalesce(F.col("doc_id"), F.lit(low).cast("long"))
-    placed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), at.alias("at"),
-                              F.floor((at - low) / width).alias("group"))
+    placed = _grouped(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+                                       F.coalesce(F.col("doc_id"), F.lit(-2**63)).cast("long").alias("at")))
     firsts = placed.groupBy("group").agg(F.max("at").alias("first_at"))
-    everything = Window.orderBy(F.desc("group"))  # at most MOST_GROUPS rows
+    everything = Window.orderBy(F.desc("group"))  # one row for each group
     firsts = firsts.select("first_at", F.coalesce(F.lag("group").over(everything), F.min("group").over(Window.partitionBy())).alias("guest_of"))
     hosted = (placed.join(F.broadcast(firsts), F.col("at") == F.col("first_at"), "left")
               .withColumn("place", F.explode(F.expr(
@@ -125,7 +140,9 @@ def _text_of(hi: str, lo: str) -> Column:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose second half comes from the next
-    document, how alike they are, and for every hundredth id the number of documents within the radius."""
+    document, how alike they are, and for every hundredth id the number of documents within the radius.
+
+    Null and empty texts have a fingerprint of zeros. Equal texts have equal fingerprints."""
     shared_dir(spark)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     n_chars = F.length("text")

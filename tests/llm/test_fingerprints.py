@@ -1,5 +1,6 @@
 """Fingerprints against a plain version of their rules; all made-up documents."""
 
+import collections
 import hashlib
 import random
 
@@ -20,6 +21,17 @@ def test_next_document_in_descending_order(spark, monkeypatch):
     assert fp.with_next(docs.limit(0)).count() == 0
 
 
+def test_far_off_ids_leave_the_groups_even(spark, monkeypatch):
+    monkeypatch.setattr(fp, "GROUP_ROWS", 50)
+    ids = [*range(2000), 10**12, 2**63 - 1, -2**62, None]
+    docs = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
+    rows = fp.with_next(docs).collect()
+    order = sorted((i for i in ids if i is not None), reverse=True) + [None]
+    assert {r.doc_id: r.next_text for r in rows} == dict(zip(order, [f"t{i}" for i in order[1:] + order[:1]]))
+    sizes = collections.Counter(r.group for r in rows)
+    assert max(sizes.values()) <= 100 and len(sizes) <= 2 * len(ids) / 50
+
+
 def test_count_near_finds_all_within_the_radius(spark):
     rng = random.Random(3)
     base = [rng.getrandbits(128) for _ in range(20)]

@@ -97,7 +97,7 @@ def _grouped(rows: DataFrame) -> DataFrame:
 
     The range of ``at`` is cut into equal parts, and a part that is still crowded is cut again, so
     far-off values do not press the others into one group. Only equal values stay together."""
-    rows = rows.withColumn("group", F.lit(0).cast("long"))
+    rows = rows.withColumn("group", F.shiftright("at", 63))  # -1 below zero, else 0
     share = max(GROUP_ROWS, rows.count() // MOST_GROUPS)
     while True:
         parts = F.when(F.col("low") < F.col("high"), F.ceil(F.col("n") / share)).otherwise(1)

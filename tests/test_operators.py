@@ -145,7 +145,9 @@ def test_a_repeated_batch_replaces_its_own_rows(spark, scratch_dir):
     for i, rows in enumerate(batches):
         for _ in range(2 if i == 1 else 1):
             write_batch(spark.createDataFrame(rows, schema), out, i, ["part"])
-    stored = read_batches(spark, out, spark.createDataFrame([], schema).schema)
+    fields = spark.createDataFrame([], schema).schema
+    assert read_batches(spark, out + "_none", fields).count() == 0
+    stored = read_batches(spark, out, fields)
     assert stored.count() == 6
     assert {r.k: (r.part, r.n) for r in latest(stored, ["k"]).collect()} == {"a": ("y", 3), "b": ("x", 5), None: ("x", 4)}
 

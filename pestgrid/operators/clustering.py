@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pestgrid.functions.columns import cell_index
 from pestgrid.operators.geo import NEIGHBOUR_OFFSETS, connected_cells
+from pestgrid.session import stored
 
 
 def weighted_points(points: DataFrame, flag: Column) -> DataFrame:
@@ -101,13 +102,13 @@ def density_clusters(spark: SparkSession, points: DataFrame, min_points: int = 1
     dense cells, border cells, points, centre and bounding box, plus one row with
     a null ``cluster_id`` for the noise points."""
     scale = float(10 ** digits)
-    cells = (points.select(cell_index("latitude", digits).alias("i"), cell_index("longitude", digits).alias("j"),
-                           "latitude", "longitude")
-             .groupBy("i", "j").agg(F.count(F.lit(1)).alias("n"), F.sum("latitude").alias("slat"),
-                                    F.sum("longitude").alias("slon"),
-                                    F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"),
-                                    F.min("longitude").alias("min_lon"), F.max("longitude").alias("max_lon"))
-             ).persist()
+    cells = stored(points.select(cell_index("latitude", digits).alias("i"), cell_index("longitude", digits).alias("j"),
+                                 "latitude", "longitude")
+                   .groupBy("i", "j").agg(F.count(F.lit(1)).alias("n"), F.sum("latitude").alias("slat"),
+                                          F.sum("longitude").alias("slon"),
+                                          F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"),
+                                          F.min("longitude").alias("min_lon"), F.max("longitude").alias("max_lon")),
+                   "density-cells")
     dense = cells.where(F.col("n") >= min_points).select("i", "j")
     labels = connected_cells(spark, dense)
     # Border cells: non-dense cells touching a dense cell take the smallest touching label.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pestgrid.functions.columns import cell_index, round_coordinate
 from pestgrid.operators.analytics import rat_flag
-from pestgrid.session import shared_dir
+from pestgrid.session import stored
 
 
 def heat_points(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -82,47 +82,32 @@ def _neighbour_edges(cells: DataFrame) -> DataFrame:
     return proposals.join(targets, ["ni", "nj"], "inner").select("i", "j", "ni", "nj")
 
 
-def connected_cells(spark: SparkSession, cells: DataFrame, checkpoint_every: int = 4,
-                    max_rounds: int = 10_000) -> DataFrame:
+def connected_cells(spark: SparkSession, cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Label each cell ``(i, j)`` with the smallest ``(i, j)`` of its connected
     region under 8-neighbourhood.
 
-    Each round takes the smallest label among a cell's neighbours, then jumps:
-    a cell adopts the label of the cell its label names (always in the same
-    region). Jumping shortens label chains geometrically, so the number of
-    rounds grows with the logarithm of a region's diameter rather than with
-    the diameter. Each round is a few equi-joins over the cell set; it stops
-    when no label changes. Lineage is cut with a reliable checkpoint every few
-    rounds."""
-    shared_dir(spark)
-    edges = _neighbour_edges(cells).persist()
-    labels = cells.select("i", "j", F.struct("i", "j").alias("label"))
-    cached = None
-    for rnd in range(max_rounds):
-        incoming = (edges.join(labels.select(F.col("i").alias("ni"), F.col("j").alias("nj"),
-                                             F.col("label").alias("nl")), ["ni", "nj"])
-                    .groupBy("i", "j").agg(F.min("nl").alias("nl")))
-        spread = (labels.join(incoming, ["i", "j"], "left")
-                  .select("i", "j", "label", F.least("label", F.coalesce("nl", "label")).alias("new")))
-        owners = spread.select(F.struct("i", "j").alias("new"), F.col("new").alias("jump"))
-        updated = (spread.join(owners, "new", "left")
-                   .select("i", "j", F.least("new", F.coalesce("jump", "new")).alias("next"), "label")
-                   .select("i", "j", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("_changed")))
-        if (rnd + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist()
-        changed = updated.where("_changed").limit(1).count() > 0
-        if cached is not None:
-            cached.unpersist()
-        cached = updated
+    Each round takes the smallest label among a cell's neighbours, tells it to the
+    cell that the old label names, then jumps: a cell adopts the label of the cell
+    its label names (always in the same region). Telling and jumping join whole
+    stretches at once, so the number of rounds grows with the logarithm of a
+    region's diameter. Each round is a few equi-joins over the cell set and is
+    stored, so the next one starts from a plain scan; it stops when no label changes."""
+    edges = stored(_neighbour_edges(cells), "cell-edges")
+    labels = stored(edges.groupBy("i", "j").agg(F.min(F.struct("ni", "nj")).alias("near"))
+                    .select("i", "j", F.struct(F.col("near.ni").alias("i"), F.col("near.nj").alias("j")).alias("label")), "cell-labels")
+    for _ in range(max_rounds):
+        near = (edges.join(labels.select(F.col("i").alias("ni"), F.col("j").alias("nj"), "label"), ["ni", "nj"])
+                .groupBy("i", "j").agg(F.min("label").alias("near")))
+        told = (labels.join(near, ["i", "j"]).select("label.i", "label.j", "near").union(near)
+                .groupBy("i", "j").agg(F.min("near").alias("near")))
+        lower = labels.join(told, ["i", "j"]).select("i", "j", "label", F.least("label", "near").alias("new"))
+        owners = lower.select(F.col("i").alias("oi"), F.col("j").alias("oj"), F.col("new").alias("jump"))
+        updated = stored(lower.join(owners, (F.col("new.i") == F.col("oi")) & (F.col("new.j") == F.col("oj")))
+                         .select("i", "j", F.col("jump").alias("label"), (F.col("jump") < F.col("label")).alias("changed")), "cell-labels")
         labels = updated.select("i", "j", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"regions are not complete after {max_rounds} rounds")
-    edges.unpersist()
-    return labels
+        if updated.where("changed").isEmpty():
+            return labels
+    raise RuntimeError(f"regions are not complete after {max_rounds} rounds")
 
 
 def hot_cell_regions(spark: SparkSession, points: DataFrame, min_rat: int = 25,

@@ -182,3 +182,11 @@ def test_forecast_beats_seasonal_naive_on_held_out_months(spark, sf001):
             model_err += abs(r.inspections_forecast - actual)
             naive_err += abs(monthly.get((r.borough, r.year - 1, r.month), 0) - actual)
     assert model_err < naive_err
+
+
+def test_region_labels_start_from_a_plain_scan(spark):
+    # Made-up cells: one long winding region. However many rounds it takes, later steps plan over stored labels.
+    cells = [(i, j) for i in range(0, 60, 2) for j in range(20)] + [(i, 19 if i % 4 == 1 else 0) for i in range(1, 59, 2)]
+    labels = G.connected_cells(spark, spark.createDataFrame(cells, "i long, j long"))
+    assert {tuple(r.label) for r in labels.collect()} == {(0, 0)}
+    assert len(labels._jdf.queryExecution().toString()) < 5_000

@@ -117,10 +117,10 @@ def hot_cell_regions(spark: SparkSession, points: DataFrame, min_rat: int = 25,
     One row per hot cell: its rounded coordinates, rat findings, the region's
     anchor cell (smallest latitude index, then longitude index) and its size."""
     scale = float(10 ** digits)
-    hot = (points.where(rat_flag())
-           .select(cell_index("latitude", digits).alias("i"), cell_index("longitude", digits).alias("j"))
-           .groupBy("i", "j").agg(F.count(F.lit(1)).alias("rat_signs"))
-           .where(F.col("rat_signs") >= min_rat)).persist()
+    hot = stored(points.where(rat_flag())
+                 .select(cell_index("latitude", digits).alias("i"), cell_index("longitude", digits).alias("j"))
+                 .groupBy("i", "j").agg(F.count(F.lit(1)).alias("rat_signs"))
+                 .where(F.col("rat_signs") >= min_rat), "hot-cells")
     labels = connected_cells(spark, hot.select("i", "j"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("region_cells"))
     sized = labels.join(sizes, "label")

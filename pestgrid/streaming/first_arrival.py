@@ -1,72 +1,39 @@
-"""First arrival per inspection key, as a stateful streaming operator.
+"""First arrival per inspection key over micro-batches, as signed changes.
 
 For each key (ticket, inspection time; a null ticket is a key like any other)
-the state holds the record that arrived first, by (arrived_at, change_id). A
-micro-batch that brings a key's first record emits it with sign +1; one that
-brings an even earlier record for a known key (possible when batches are not in
-arrival order) emits the old record with sign -1 and the new one with +1.
+the record that arrived first counts, by (arrived_at, change_id). Each batch stores
+its own first record per key. A batch that brings a key's first record adds it with
+sign +1; one that brings an even earlier record for a known key (possible when
+batches are not in arrival order) also takes the old record back with sign -1.
 Summing signed rows therefore gives counts over first arrivals, exact for any
-batching. State is per key in the state store (RocksDB-backed on a cluster), and
-the Python function sees one key's rows at a time, batch by batch.
+batching.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
 
-from pestgrid.schema import TICKET
-
-
-def first_arrival_changes(parsed: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Signed first-arrival rows of a parsed feed stream.
-
-    ``parsed`` holds the feed's upserts with ``inspection_ts`` non-null. Output:
-    ``sign`` (+1 / -1), the key (``job_ticket_or_work_order_id``, ``ts_us``:
-    inspection time in epoch microseconds), ``arrived_us``, ``change_id`` and
-    the ``values`` columns of the record."""
-    values = list(values)
-    vtypes = [parsed.schema[v] for v in values]
-    base = parsed.select(
-        F.col(TICKET), F.unix_micros("inspection_ts").alias("ts_us"),
-        F.unix_micros("arrived_at").alias("arrived_us"), F.col("change_id"), *values)
-    state_schema = StructType([StructField("arrived_us", LongType()), StructField("change_id", LongType())]
-                              + [StructField(f.name, f.dataType) for f in vtypes])
-    out_schema = StructType([StructField("sign", LongType()), StructField(TICKET, parsed.schema[TICKET].dataType),
-                             StructField("ts_us", LongType())] + list(state_schema.fields))
-    cols = [f.name for f in state_schema.fields]
-
-    # Self-contained (no references to this package), so executors need only pandas.
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        def plain(v):
-            if v is None or (not isinstance(v, str) and pd.isna(v)):
-                return None
-            return v.item() if hasattr(v, "item") else v
-
-        # A running minimum over the Arrow batches: a key with very many rows
-        # never has to fit in one pandas frame.
-        best = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            cand = pdf.sort_values(["arrived_us", "change_id"], kind="mergesort").iloc[0]
-            if best is None or (cand["arrived_us"], cand["change_id"]) < (best["arrived_us"], best["change_id"]):
-                best = cand
-        if best is None:
-            return
-        new = tuple(plain(best[c]) for c in cols)
-        old = state.get if state.exists else None
-        if old is not None and (old[0], old[1]) <= (new[0], new[1]):
-            return
-        state.update(new)
-        emitted = [(1, *new)] + ([(-1, *old)] if old is not None else [])
-        yield pd.DataFrame([(s, key[0], key[1], *rest) for s, *rest in emitted],
-                           columns=[f.name for f in out_schema.fields])
-
-    return base.groupBy(TICKET, "ts_us").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+from pestgrid.schema import DEDUP_KEY
+from pestgrid.streaming.batches import read_batches, write_batch
+
+
+def first_arrival_changes(batch: DataFrame, values: Sequence[str], output: str, batch_id: int) -> DataFrame:
+    """Signed first-arrival rows of one batch of parsed upserts: ``sign`` (+1 / -1) and the ``values``
+    columns of the record.
+
+    The first records of all batches are kept at ``output``. They are a few narrow columns, compared
+    with those of earlier batches in one shuffle on the key; a repeated batch compares with the same ones."""
+    firsts = batch.groupBy(*DEDUP_KEY).agg(F.min(F.struct("arrived_at", "change_id", *values)).alias("first"))
+    write_batch(firsts, output, batch_id)
+    stored = read_batches(batch.sparkSession, output, firsts.schema)
+    if batch_id == 0:
+        return stored.where("batch_id = 0").select(F.lit(1).alias("sign"), *[F.col(f"first.{v}") for v in values])
+    known = F.when(F.col("batch_id") < batch_id, F.col("first"))
+    changed = (stored.where(F.col("batch_id") <= batch_id).groupBy(*DEDUP_KEY)
+               .agg(F.min(known).alias("old"), F.min("first").alias("new")).where("old is null or new < old"))
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("first")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("first")))
+    return (changed.select(F.inline(signed)).where("first is not null")
+            .select("sign", *[F.col(f"first.{v}") for v in values]))

@@ -13,6 +13,7 @@ from oracle import compare
 from pestgrid.plans import feed as FD
 from pestgrid.sources.tables import read_table
 from pestgrid.streaming import jobs as J
+from pestgrid.streaming.first_arrival import first_arrival_changes
 
 
 def _land(spark, sf001, root, pieces, order="arrived_at"):
@@ -131,3 +132,13 @@ def test_date_layout_is_decided_over_the_whole_file(spark, scratch_dir):
             J.curate_landed_exports(spark, watched, out, ck)
         got = sorted(r.job_id for r in J.landed_exports_report(spark, out).collect())
         assert got == [f"J{k}" for k in range(1, 10)]
+
+
+def test_an_earlier_arrival_takes_the_known_one_back(spark, scratch_dir):
+    """Made-up changes: the second batch holds an earlier arrival of a known key without a ticket, and a repeat."""
+    rows = [(None, 1, 5, 50, "a"), ("T", 1, 5, 51, "b")], [(None, 1, 4, 49, "c"), ("T", 1, 5, 51, "b"), ("T", 2, 9, 60, "d")]
+    schema = "job_ticket_or_work_order_id string, inspection_ts long, arrived_at long, change_id long, kind string"
+    for _ in range(2):  # a repeated batch changes nothing
+        got = [sorted(tuple(r) for r in first_arrival_changes(spark.createDataFrame(batch, schema), ["kind"], f"{scratch_dir}/firsts", n).collect())
+               for n, batch in enumerate(rows)]
+        assert got == [[(1, "a"), (1, "b")], [(-1, "a"), (1, "c"), (1, "d")]]

@@ -142,3 +142,13 @@ def test_an_earlier_arrival_takes_the_known_one_back(spark, scratch_dir):
         got = [sorted(tuple(r) for r in first_arrival_changes(spark.createDataFrame(batch, schema), ["kind"], f"{scratch_dir}/firsts", n).collect())
                for n, batch in enumerate(rows)]
         assert got == [[(1, "a"), (1, "b")], [(-1, "a"), (1, "c"), (1, "d")]]
+
+
+def test_one_landed_file_is_parsed_by_several_tasks(spark, scratch_dir, monkeypatch):
+    """Made-up export file of a few lines in one Parquet file."""
+    rows = [("f.csv", 1, "header")] + [("f.csv", k, "Initial,PT,J") for k in range(2, 30)]
+    spark.createDataFrame(rows, "file_name string, line_no int, line string").coalesce(1).write.parquet(f"{scratch_dir}/lines")
+    tasks, count = [], J.count_layouts
+    monkeypatch.setattr(J, "count_layouts", lambda parsed: tasks.append(parsed.rdd.getNumPartitions()) or count(parsed))
+    J.curate_landed_exports(spark, f"{scratch_dir}/lines", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert tasks == [spark.sparkContext.defaultParallelism]

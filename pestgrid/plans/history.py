@@ -33,24 +33,28 @@ def replay(curated: dict[str, DataFrame], feed: DataFrame, feed_name: str = "ins
     last set the row.
 
     Every upsert sets the same columns, so a key's state needs only its best curated row, its last change and
-    whether there was a delete. These are plain aggregates in one shuffle, which resent changes don't alter."""
+    whether there was a delete. These are plain aggregates, which resent changes don't alter. Curated rows are
+    already dealt out by key, and so are the changes once each key has its last one: their union needs no
+    further shuffle. Rows travel without the columns that stand beside them."""
     kept = [c for c in CURATED_NAMES if c not in ("year", "month")]
+    beside = [*DEDUP_KEY, "job_id"]
     records = None
     for rank, (name, rows) in enumerate(curated.items()):
-        best = F.struct(F.col("job_id").isNull(), F.col("job_id").alias("by"), F.lit(rank), F.lit(name).alias("source"), F.struct(*kept).alias("row"))
+        best = F.struct(F.col("job_id").isNull(), F.col("job_id").alias("by"), F.lit(rank), F.lit(name).alias("source"), F.struct(*[c for c in kept if c not in beside]).alias("row"))
         own = rows.select(*DEDUP_KEY, best.alias("best"))
         records = own if records is None else records.unionByName(own)
     changes = (parse_times(feed).where(F.col("inspection_ts").isNotNull())
-               .select(*DEDUP_KEY, F.struct("arrived_at", "change_id", "op", F.struct(*FEED_SETS).alias("row")).alias("change")))
+               .select(*DEDUP_KEY, F.struct("arrived_at", "change_id", "op", F.struct(*[c for c in FEED_SETS if c not in DEDUP_KEY]).alias("row")).alias("change"))
+               .groupBy(*DEDUP_KEY).agg(F.max("change").alias("last"), (F.count_if(F.col("change.op") == "delete") > 0).alias("deleted")))
     state = (records.unionByName(changes, allowMissingColumns=True).groupBy(*DEDUP_KEY)
-             .agg(F.min("best").alias("best"), F.max("change").alias("last"), (F.count_if(F.col("change.op") == "delete") > 0).alias("deleted")))
+             .agg(F.min("best").alias("best"), F.max("last").alias("last"), F.coalesce(F.max("deleted"), F.lit(False)).alias("deleted")))
     current = state.where("last is null or last.op = 'upsert'")
     set_by_feed = F.col("last").isNotNull()
 
     def value(c: str) -> F.Column:
         if c in DEDUP_KEY:
             return F.col(c)
-        before = F.when(~F.col("deleted"), F.col(f"best.row.{c}"))
+        before = F.when(~F.col("deleted"), F.col("best.by" if c in beside else f"best.row.{c}"))
         return (F.when(set_by_feed, F.col(f"last.row.{c}")).otherwise(before) if c in FEED_SETS else before).alias(c)
 
     rows = current.select(*map(value, kept), F.when(set_by_feed, feed_name).otherwise(F.col("best.source")).alias("source"))

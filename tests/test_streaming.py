@@ -13,6 +13,7 @@ from oracle import compare
 from pestgrid.plans import feed as FD
 from pestgrid.sources.tables import read_table
 from pestgrid.streaming import jobs as J
+from pestgrid.streaming.batches import write_batch
 from pestgrid.streaming.first_arrival import first_arrival_changes
 
 
@@ -152,3 +153,11 @@ def test_one_landed_file_is_parsed_by_several_tasks(spark, scratch_dir, monkeypa
     monkeypatch.setattr(J, "count_layouts", lambda parsed: tasks.append(parsed.rdd.getNumPartitions()) or count(parsed))
     J.curate_landed_exports(spark, f"{scratch_dir}/lines", f"{scratch_dir}/out", f"{scratch_dir}/ck")
     assert tasks == [spark.sparkContext.defaultParallelism]
+
+
+def test_folders_of_a_small_batch_are_written_by_several_tasks(spark, scratch_dir):
+    """Made-up rows of forty years: each year is one file, and no task writes them all."""
+    rows = spark.range(40_000).selectExpr("id", "sha2(string(id), 256) as text", "int(id % 40) as year")
+    write_batch(rows, f"{scratch_dir}/out", 0, ("year",))
+    files = spark.read.parquet(f"{scratch_dir}/out").inputFiles()
+    assert len(files) == 40 and len({os.path.basename(f).split("-")[1] for f in files}) > 1

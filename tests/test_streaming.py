@@ -155,6 +155,14 @@ def test_one_landed_file_is_parsed_by_several_tasks(spark, scratch_dir, monkeypa
     assert tasks == [spark.sparkContext.defaultParallelism]
 
 
+def test_changes_of_one_feed_file_are_parsed_by_several_tasks(spark, sf001, scratch_dir, monkeypatch):
+    read_table(spark, sf001, "inspection_feed").coalesce(1).write.parquet(f"{scratch_dir}/feed")
+    tasks, timed = [], J.timed
+    monkeypatch.setattr(J, "timed", lambda batch: tasks.append(batch.rdd.getNumPartitions()) or timed(batch))
+    J.running_counts(spark, f"{scratch_dir}/feed", f"{scratch_dir}/out", f"{scratch_dir}/ck", ["year", "month"], "n", "rats")
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 def test_folders_of_a_small_batch_are_written_by_several_tasks(spark, scratch_dir):
     """Made-up rows of forty years: each year is one file, and no task writes them all."""
     rows = spark.range(40_000).selectExpr("id", "sha2(string(id), 256) as text", "int(id % 40) as year")

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestgrid.llm import hashing
@@ -33,6 +33,8 @@ BANDS, BAND_SIZE = 32, 4
 COMPONENTS = BANDS * BAND_SIZE
 #: Counters that tell rare shingles from frequent ones. Shingles that share one only cost time.
 COUNTERS = 1 << 20
+#: Bits that tell texts of interest from others, 8 MB for every task. Texts that share one only cost time.
+MARKS = 1 << 26
 #: Bytes of text signed or compared at a time: the numbers beside them take some hundred times as much.
 SLICE_BYTES = 1 << 20
 #: Members of a group that all others are compared with in the first round, and the growth from round to round.
@@ -149,6 +151,25 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _digest(text: Column) -> Column:
+    """What names a text; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
+def sifted(rows: DataFrame, text_ids: DataFrame, inside: bool) -> DataFrame:
+    """The ``rows`` whose ``text`` may be one of ``text_ids`` (all that are, and few others), or those that
+    surely are none (``inside`` false). Only bits travel, the texts stay where they are read."""
+    mark = lambda text_id: F.pmod(F.xxhash64(text_id), F.lit(MARKS)) + 1
+    marks = (text_ids.select(mark(F.col("text_id")).alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits")))
+    own = mark(_digest(F.col("document.text")))
+    place = F.bitmap_bit_position(own).cast("int")
+    byte = F.conv(F.hex(F.substring(F.col("marks.bits"), F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, place % 8) == 1, F.lit(False))
+    return (rows.alias("document").join(F.broadcast(marks).alias("marks"), F.bitmap_bucket_number(own) == F.col("marks.bucket"), "left")
+            .where(found if inside else ~found).select("document.*"))
+
+
 def _components(links: DataFrame) -> DataFrame:
     """``text_id`` and ``class`` (its lowest linked text) for every linked text: hooking and
     pointer jumping, in rounds that grow with the logarithm of a class's diameter."""
@@ -255,9 +276,9 @@ def text_classes(texts: DataFrame) -> DataFrame:
     # Most bands hold one text and end here.
     shared = members.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     open_bands = _stored(members.join(shared, "value"))
-    # Only texts in a shared band are read again.
+    # Only texts in a shared band are needed again.
     met = _stored(open_bands.groupBy("text_id").agg(F.sum("n").alias("met")))
-    candidates = _stored(texts.join(met, "text_id", "left_semi").dropDuplicates(["text_id"]))
+    candidates = _stored(sifted(texts, met, inside=True).dropDuplicates(["text_id"]))
     leaders = (open_bands.join(met, "text_id").groupBy("value").agg(F.max(F.struct("met", "text_id")).alias("best"))
                .select("value", F.col("best.text_id").alias("leader")))
     led = _stored(open_bands.join(leaders, "value"))
@@ -273,16 +294,19 @@ def text_classes(texts: DataFrame) -> DataFrame:
     return _join_classes(links, candidates.join(apart, "text_id", "left_semi"))
 
 
+def _classes_of(documents: DataFrame) -> DataFrame:
+    """:func:`text_classes` of the ``text`` column."""
+    shared_dir(documents.sparkSession)
+    return text_classes(documents.where("text is not null").select(_digest(F.col("text")).alias("text_id"), "text"))
+
+
 def classify(documents: DataFrame) -> DataFrame:
     """``documents`` with ``class_id``, the digest that names a document's class of near duplicates.
 
     Equal texts are one text from the start, so copies cost nothing. Texts without words
     (null, empty) are only duplicates of each other if equal; null counts as empty."""
-    shared_dir(documents.sparkSession)
-    digest = F.unhex(F.md5(F.coalesce(F.col("text"), F.lit(""))))
-    texts = documents.where("text is not null").select(digest.alias("text_id"), "text")
-    classes = text_classes(texts)
-    rows = documents.select(F.struct(*[c for c in documents.columns if c != "class_id"]).alias("document"), digest.alias("text_id"))
+    classes = _classes_of(documents)
+    rows = documents.select(F.struct(*[c for c in documents.columns if c != "class_id"]).alias("document"), _digest(F.col("text")).alias("text_id"))
     return (rows.join(classes, "text_id", "left")
             .select("document.*", F.lower(F.hex(F.coalesce("class", "text_id"))).alias("class_id")))
 
@@ -295,13 +319,15 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_each(documents: DataFrame) -> DataFrame:
     """One document of each class, all columns unchanged: the one of lowest ``doc_id``, then of
-    lowest text digest. Of rows equal in both one stays."""
-    shared_dir(documents.sparkSession)
-    classed = classify(documents.select("doc_id", "text")).select(
-        "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"), "class_id")
-    chosen = (classed.groupBy("class_id").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), "digest")).alias("best"))
-              .select("best.*").alias("chosen"))
-    own = documents.alias("document")
+    lowest text digest. Of rows equal in both one stays.
+
+    Most documents are the only one of their class and stay without being moved."""
+    names = lambda rows: rows.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), _digest(F.col("text")).alias("text_id"))
+    classed = _stored(names(documents).join(_classes_of(documents), "text_id", "left").select("id", "text_id", F.coalesce("class", "text_id").alias("class")))
+    chosen = _stored(classed.groupBy("class").agg(F.min(F.struct("id", "text_id")).alias("best"), F.count("*").alias("n")))
+    shared = _stored(classed.join(chosen.where("n > 1"), "class").select("text_id").distinct())
+    best = chosen.select("best.*").alias("chosen")
     is_best = ((F.coalesce("document.doc_id", F.lit(2**63 - 1)) == F.col("chosen.id"))
-               & (F.md5(F.coalesce("document.text", F.lit(""))) == F.col("chosen.digest")))
-    return own.join(chosen, is_best, "left_semi").dropDuplicates(["doc_id", "text"])
+               & (_digest(F.col("document.text")) == F.col("chosen.text_id")))
+    moved = sifted(documents, shared, inside=True).alias("document").join(best, is_best, "left_semi").dropDuplicates(["doc_id", "text"])
+    return sifted(documents, shared, inside=False).unionByName(moved)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from pestgrid.llm import hashing
 from pestgrid.llm import near_duplicates as nd
@@ -105,3 +106,19 @@ def test_rarest_groups_find_all_links(spark):
 
 def test_empty_table(spark):
     assert nd.classify(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_document_alone_in_its_class_is_not_moved(spark):
+    """Made-up texts that share no word, ten in each partition."""
+    documents = spark.range(0, 40, 1, 4).selectExpr(
+        "id as doc_id", "array_join(transform(sequence(1, 30), k -> sha2(string(id * 100 + k), 256)), ' ') as text")
+    kept = nd.keep_one_each(documents).select("doc_id", F.spark_partition_id().alias("partition")).collect()
+    assert sorted((r.doc_id, r.partition) for r in kept) == [(i, i // 10) for i in range(40)]
+
+
+def test_sifted_texts_are_all_there_once(spark):
+    """Made-up texts; null and empty ones have the same digest."""
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([None, "", *"abcdefgh"])], "bucket long, text string")
+    ids = rows.where("text in ('', 'c', 'h')").select(F.unhex(F.md5("text")).alias("text_id"))
+    inside, outside = ([r.bucket for r in nd.sifted(rows, ids, side).collect()] for side in (True, False))
+    assert (sorted(inside), sorted(outside)) == ([0, 1, 4, 9], [2, 3, 5, 6, 7, 8])

@@ -211,6 +211,24 @@ class Model:
         return out
 
 
+def refine(counts: Counts, w: dict[str, np.ndarray], ids: np.ndarray, lengths: np.ndarray, size: int = 256, rate: float = 0.02) -> int:
+    """Improve the weights in place by every window of texts that are part of the counts, each used once, in
+    steps of ``size`` windows. Returns the number of windows."""
+    every = windows(counts, ids, lengths, own=1)
+    order = np.random.default_rng(len(ids)).permutation(len(every.text))
+    for i in range(0, len(order), size):
+        batch = every[order[i:i + size]]
+        # Only the subwords of these windows have a gradient.
+        used, own = np.unique(batch.before, return_inverse=True)
+        _, g = gradients({**w, "embed": w["embed"][used]}, Windows(batch.text, own.reshape(batch.before.shape), batch.target, batch.opinions, batch.seen))
+        length = max(1.0, float(np.sqrt(sum((x.astype(np.float64) ** 2).sum() for x in g.values()))))
+        step = np.float32(rate * len(batch.text) / size / length)
+        w["embed"][used] -= step * g.pop("embed")
+        for n in g:
+            w[n] -= step * g[n]
+    return len(order)
+
+
 def train(counts: Counts, texts: list[np.ndarray], steps: int = 300, size: int = 64, seed: int = 0) -> Model:
     """Fit the weights on texts that are part of the counts. Without texts the weights stay as drawn."""
     rng, w = np.random.default_rng(seed), start_weights(counts.start + 1, seed)

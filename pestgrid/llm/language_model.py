@@ -4,7 +4,8 @@ One pass over all training documents counts words and runs of three subwords. Th
 baseline looks up every word: the most common words travel to each task, only the
 others of a document are joined with the full counts. The attention model weighs the
 subword counts, of which the most frequent fill tables of fixed size; the few weights
-themselves are fitted on a bounded sample. Every text is scored whole.
+themselves start from a fit on some texts and are then improved by every training text,
+each task on its own share. Every text is scored whole.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ COMMON_WORDS = 200_000
 #: Subword pairs and triples whose counts every task receives (under 100 bytes each).
 COMMON_PAIRS = 300_000
 COMMON_TRIPLES = 1_000_000
-#: Documents, about, that the attention weights are fitted on, and characters taken of each.
+#: Documents, about, that the attention weights are first fitted on, and characters taken of each.
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_CHARACTERS = 4_000
+#: Weights that are averaged at a time.
+PART = 4_096
 #: Words and subwords that a task gathers before it sums up their counts.
 GATHERED = 8_000_000
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -124,7 +127,7 @@ def most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray
 
 
 def fit(training: DataFrame, triples: DataFrame, texts: int, ranks: bytes) -> attention.Model:
-    """The attention model: subword counts of all training texts, weights from a bounded sample of them."""
+    """The attention model: subword counts and weights from all training texts."""
     size = _encoding(ranks)[0].n_vocab + 1
     last = F.col("key").bitwiseAND((1 << attention.ID_BITS) - 1)
     pair = F.col("key").bitwiseAND((1 << 2 * attention.ID_BITS) - 1)
@@ -135,7 +138,42 @@ def fit(training: DataFrame, triples: DataFrame, texts: int, ranks: bytes) -> at
     counts = attention.Counts(by_id, texts, most_frequent(pairs, COMMON_PAIRS), most_frequent(triples, COMMON_TRIPLES))
     sample = sampling.about(training, F.col("text"), SAMPLE_DOCUMENTS).select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).toArrow()
     parts = [subwords(words, ranks) for words in hashing.split(sample.column(0), fold=True)]
-    return attention.train(counts, [text for ids, lengths in parts for text in np.split(ids, np.cumsum(lengths)[:-1])])
+    start = attention.train(counts, [text for ids, lengths in parts for text in np.split(ids, np.cumsum(lengths)[:-1])])
+    return improve(start, training, ranks)
+
+
+def improve(model: attention.Model, training: DataFrame, ranks: bytes) -> attention.Model:
+    """The model after one pass over the whole of all training texts: every task improves the weights by its
+    own texts, and the results are averaged by the number of windows behind them."""
+    start = training.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        w, seen = {n: x.copy() for n, x in start.value.weights.items()}, 0
+        for batch in batches:
+            for words in hashing.split(batch.column(0), fold=True):
+                seen += attention.refine(start.value.counts, w, *subwords(words, ranks))
+        if seen:
+            flat = np.concatenate([x.ravel() for x in w.values()])
+            border = np.append(np.arange(0, len(flat), PART), len(flat)).astype(np.int32)
+            number = len(border) - 1
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(number)), pa.array(np.full(number, seen)), pa.ListArray.from_arrays(pa.array(border), pa.array(flat))],
+                                             ["part", "seen", "weights"])
+
+    def average(rows: pa.Table) -> pa.Table:
+        values = rows.column("weights").combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+        mean = np.average(values, axis=0, weights=rows.column("seen").to_numpy()).astype(np.float32)
+        return pa.table({"part": rows.column("part")[:1], "weights": pa.array([mean], pa.list_(pa.float32()))})
+
+    parts = (training.select("text").mapInArrow(learn, "part long, seen long, weights array<float>")
+             .groupBy("part").applyInArrow(average, "part long, weights array<float>").toArrow().sort_by("part"))
+    start.unpersist()
+    if not parts.num_rows:
+        return model
+    flat, at, weights = parts.column("weights").combine_chunks().flatten().to_numpy(), 0, {}
+    for n, x in model.weights.items():
+        weights[n] = flat[at:at + x.size].reshape(x.shape)
+        at += x.size
+    return attention.Model(model.counts, weights)
 
 
 def score(documents: DataFrame, training: DataFrame, keys: list[str], ranks: bytes) -> DataFrame:

@@ -9,6 +9,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pestgrid.llm import attention, hashing, language_model
 
@@ -106,3 +107,20 @@ def test_model_beats_the_baseline_on_held_out_texts(spark, size):
     scores = language_model.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], size))
     total = scores.where("held_out").agg({"score": "sum", "base_score": "sum"}).first()
     assert total["sum(score)"] > total["sum(base_score)"]
+
+
+def test_weights_come_from_all_training_texts(spark, monkeypatch):
+    """Made-up texts that repeat a run of their own; no text is taken for the first fit."""
+    monkeypatch.setattr(language_model, "SAMPLE_DOCUMENTS", 0)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], language_model.RANK_FILE), "rb") as f:
+        ranks = f.read()
+    rng = np.random.default_rng(4)
+    texts = [" ".join(np.tile(rng.integers(100, 999, 10).astype(str), 6)) for _ in range(400)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4).cache()
+    triples = language_model.count(rows, ranks).where("not is_word").select("key", "n")
+    model = language_model.fit(rows, triples, len(texts), ranks)
+    untouched = attention.Model(model.counts, attention.start_weights(model.counts.start + 1))
+    own = [language_model.subwords(words, ranks) for words in hashing.split(pa.array(texts), fold=True)]
+    assert sum(model.score(*t).sum() for t in own) > sum(untouched.score(*t).sum() for t in own)
+    last = rows.where(F.spark_partition_id() < 3)
+    assert not np.array_equal(language_model.improve(untouched, last, ranks).weights["gate"], language_model.improve(untouched, rows, ranks).weights["gate"])

@@ -34,6 +34,8 @@ SAMPLE_DOCUMENTS = 2_000
 SAMPLE_CHARACTERS = 4_000
 #: Weights that are averaged at a time.
 PART = 4_096
+#: Words whose subwords a process keeps (about 32 bytes each) before it starts anew.
+KNOWN_WORDS = 1_000_000
 #: Words and subwords that a task gathers before it sums up their counts.
 GATHERED = 8_000_000
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -53,28 +55,67 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return coder, spaced
 
 
-def subwords(words: hashing.Words, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Subword ids of all texts end to end, and their number by text.
+class _Pieces:
+    """Subword ids of words already met by this process, each from its hash."""
 
-    A text is its words, A-Z as lower case, each after one space, and one id above all others
-    for its end. Every distinct word is encoded once."""
+    def __init__(self) -> None:
+        self.hash = np.zeros(0, dtype=np.uint64)  # ascending
+        self.first, self.size = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
+        self.ids = np.zeros(0, dtype=np.uint16)
+
+    def learn(self, hashes: np.ndarray, ids: np.ndarray, first: np.ndarray) -> None:
+        """Add words, ascending by hash, whose ids begin at ``first``."""
+        at = np.searchsorted(self.hash, hashes)
+        self.hash = np.insert(self.hash, at, hashes)
+        self.first = np.insert(self.first, at, first + len(self.ids))
+        self.size = np.insert(self.size, at, np.diff(first, append=len(ids)))
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint16)])
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the words are not there."""
+        if not len(self.hash):
+            return np.ones(len(hashes), dtype=bool)
+        return self.hash[np.minimum(np.searchsorted(self.hash, hashes), len(self.hash) - 1)] != hashes
+
+
+@functools.lru_cache(maxsize=1)
+def _pieces(ranks: bytes) -> _Pieces:
+    return _Pieces()
+
+
+def _encode(distinct: list[bytes], ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of words end to end, and where those of each word begin."""
     coder, spaced = _encoding(ranks)
-    _, example, word = np.unique(words.hash, return_index=True, return_inverse=True)
-    data = words.data.tobytes()
-    distinct = [b" " + data[a:b].lower() for a, b in zip(words.start[example].tolist(), words.end[example].tolist())]
     pieces = coder.encode_to_numpy(b"".join(distinct).decode("utf-8", "replace")).astype(np.int64)
     first = np.flatnonzero(spaced[pieces])
     if len(first) != len(distinct):  # a space was merged with other white space beside it
         each = [coder.encode_to_numpy(w.decode("utf-8", "replace")).astype(np.int64) for w in distinct]
         pieces = np.concatenate(each)
         first = np.cumsum([0, *map(len, each)])[:-1]
+    return pieces, first
+
+
+def subwords(words: hashing.Words, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of all texts end to end, and their number by text.
+
+    A text is its words, A-Z as lower case, each after one space, and one id above all others
+    for its end. A word is encoded when the process first meets it."""
+    if max(len(_pieces(ranks).hash), len(_pieces(ranks).ids) // 8) > KNOWN_WORDS:  # some texts have very long words
+        _pieces.cache_clear()
+    known = _pieces(ranks)
+    distinct, example, word = np.unique(words.hash, return_index=True, return_inverse=True)
+    new = known.missing(distinct)
+    if new.any():
+        data, own = words.data.tobytes(), example[new]
+        known.learn(distinct[new], *_encode([b" " + data[a:b].lower() for a, b in zip(words.start[own].tolist(), words.end[own].tolist())], ranks))
+    at = np.searchsorted(known.hash, distinct)
     # The end of a text is one more word.
-    first, size = np.append(first, len(pieces)), np.diff(np.concatenate([first, [len(pieces), len(pieces) + 1]]))
-    pieces = np.append(pieces, coder.n_vocab)
+    pieces = np.append(known.ids, np.uint16(_encoding(ranks)[0].n_vocab))
+    first, size = np.append(known.first[at], len(known.ids)), np.append(known.size[at], 1)
     word = np.insert(word, words.first[1:], len(distinct))
     size_of = size[word]
     upto = np.append(0, np.cumsum(size_of))
-    ids = pieces[np.repeat(first[word] - upto[:-1], size_of) + np.arange(upto[-1])]
+    ids = pieces[np.repeat(first[word] - upto[:-1], size_of) + np.arange(upto[-1])].astype(np.int64)
     return ids, np.diff(upto[words.first + np.arange(len(words.first))])
 
 
@@ -89,8 +130,11 @@ def count(texts: DataFrame, ranks: bytes) -> DataFrame:
         def flush() -> Iterator[pa.RecordBatch]:
             for is_word, keys in gathered.items():
                 if keys:
-                    key, n = np.unique(np.concatenate(keys), return_counts=True)
+                    key = np.concatenate(keys)
                     keys.clear()
+                    key.sort()  # in place: there are many
+                    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+                    key, n = key[first], np.diff(first, append=len(key))
                     for i in range(0, len(key), 100_000):
                         part = pa.array(key[i:i + 100_000])
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), is_word)), part, pa.array(n[i:i + 100_000])], ["is_word", "key", "n"])
@@ -166,7 +210,7 @@ def improve(model: attention.Model, training: DataFrame, ranks: bytes) -> attent
 
     parts = (training.select("text").mapInArrow(learn, "part long, seen long, weights array<float>")
              .groupBy("part").applyInArrow(average, "part long, weights array<float>").toArrow().sort_by("part"))
-    start.unpersist()
+    start.destroy()
     if not parts.num_rows:
         return model
     flat, at, weights = parts.column("weights").combine_chunks().flatten().to_numpy(), 0, {}

@@ -2,6 +2,7 @@
 
 import math
 import os
+import pickle
 import re
 from collections import Counter
 from zlib import crc32
@@ -24,6 +25,17 @@ def tables(texts, size):
     return attention.Counts(np.bincount(ids, minlength=size), len(texts), count(pair), count((two << 2 * attention.ID_BITS) | pair))
 
 
+def test_counts_travel_without_their_tables():
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(0, 300, 500) for _ in range(60)]
+    counts = tables(texts, 300)
+    sent = pickle.dumps(counts)
+    assert len(sent) < 17 * (len(counts.made_of[2][0]) + len(counts.made_of[3][0])) + 8_000
+    ids, first = np.concatenate(texts), np.arange(60) * 500
+    for here, there in zip(counts.opinions(ids, first, 1), pickle.loads(sent).opinions(ids, first, 1)):
+        assert np.array_equal(here, there)
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     texts = [rng.integers(0, 9, n) for n in (50, 3, 40)]
